@@ -58,6 +58,11 @@ def _close(a, b, rel=1e-7, abs_tol=1e-9) -> bool:
     return a == b
 
 
+def spark_frame(df) -> pd.DataFrame:
+    """A Spark result as a pandas frame of plain Python values (no float casts)."""
+    return pd.DataFrame([tuple(r) for r in df.collect()], columns=df.columns, dtype=object)
+
+
 def duck_frame(rel) -> pd.DataFrame:
     """A DuckDB relation as a pandas frame of plain Python values."""
     return pd.DataFrame(rel.fetchall(), columns=rel.columns, dtype=object)
