@@ -418,3 +418,10 @@ def source_readiness(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return readiness.source_readiness(spark, {"recommendations": t.optional("recommendations"),
                                               "fx_rates": t.optional("fx_rates")})
+
+
+def daily_cycle(spark: SparkSession, root: str) -> DataFrame:
+    """The whole daily run; returns the written recommendation report."""
+    from adpacer.plans.daily_cycle import run_daily_cycle
+
+    return run_daily_cycle(spark, root, run_dir(spark, "daily_cycle"), Config(as_of=run_day(spark, root)))

@@ -83,12 +83,16 @@ def scan_load_window(df: DataFrame, as_of: dt.date, days: int) -> DataFrame:
 
 
 class Tables:
-    """Lazy access to the input tables below one root folder."""
+    """Lazy access to the input tables below one root folder.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``overrides`` replaces named tables, for example with the restated
+    facts or a refreshed rate table of the same run.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, overrides: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._cache: dict[str, DataFrame | None] = {}
+        self._cache: dict[str, DataFrame | None] = dict(overrides or {})
 
     def optional(self, name: str) -> DataFrame | None:
         if name not in self._cache:
