@@ -224,8 +224,7 @@ def recommendation_links(spark: SparkSession, root: str) -> DataFrame:
     t = daily(spark, root)
     from adpacer.functions import links
 
-    j = t.report_rows.select("recommendation_id", "campaign_id").join(
-        t.recommendation_link_ids.select("recommendation_id", "link_id"), "recommendation_id", "left")
+    j = t.report_base
     base = t.cfg.link_base_url
     return j.select("recommendation_id", links.details_url(base, "link_id").alias("details_url"),
                     links.campaign_url(base, "campaign_id", "link_id").alias("campaign_url"))
@@ -261,14 +260,13 @@ def forecast_efficiency(spark: SparkSession, root: str) -> DataFrame:
 def projected_value(spark: SparkSession, root: str) -> DataFrame:
     """Conversion value of the potential forecast, scaled to each window."""
     t = daily(spark, root)
-    return ms.projected_value(t.report_rows, t.rolling_metrics, t.recommendation_impact, t.cfg)
+    return ms.projected_value(t.report_base, t.rolling_metrics, t.cfg)
 
 
 def target_currency_amounts(spark: SparkSession, root: str) -> DataFrame:
     """Report amounts in the reporting currency."""
     t = daily(spark, root)
-    return ms.target_currency_amounts(t.report_rows, t.account_rates, t.recommended_budgets,
-                                      t.recommendation_impact)
+    return ms.target_currency_amounts(t.report_base)
 
 
 def recommended_targets(spark: SparkSession, root: str) -> DataFrame:
@@ -278,7 +276,7 @@ def recommended_targets(spark: SparkSession, root: str) -> DataFrame:
 
 def reallocation_sources(spark: SparkSession, root: str) -> DataFrame:
     """Donor budget of each move-unused-budget recommendation."""
-    return daily(spark, root).reallocation_sources
+    return daily(spark, root).reallocation_rows.select(*ms.REALLOCATION_COLUMNS)
 
 
 # Reports -------------------------------------------------------------------
@@ -292,42 +290,37 @@ def recommendation_report(spark: SparkSession, root: str) -> DataFrame:
 def budget_limited_campaigns(spark: SparkSession, root: str) -> DataFrame:
     """Best-ranked budget recommendation per campaign with its weekly uplift."""
     t = daily(spark, root)
-    return rp.budget_limited_campaigns(t.report_rows, t.recommendation_ranking, t.recommended_budgets,
-                                       t.weekly_uplift, t.auction_metrics)
+    return rp.budget_limited_campaigns(t.report_base, t.auction_metrics)
 
 
 def spend_vs_budget(spark: SparkSession, root: str) -> DataFrame:
     """Spend against budget once per campaign with recommendations."""
     t = daily(spark, root)
-    return rp.spend_vs_budget(t.report_rows, t.budget_pacing)
+    return rp.spend_vs_budget(t.report_base, t.budget_pacing)
 
 
 def budget_reallocations(spark: SparkSession, root: str) -> DataFrame:
     """Donor, recipient and amount of each unused-budget move."""
     t = daily(spark, root)
-    return rp.budget_reallocations(t.reallocation_sources, t.report_rows, t.latest_campaigns,
-                                   t.recommended_budgets)
+    return rp.budget_reallocations(t.reallocation_rows)
 
 
 def target_adjustments(spark: SparkSession, root: str) -> DataFrame:
     """Current, actual and proposed targets of bid-target recommendations."""
     t = daily(spark, root)
-    return rp.target_adjustments(t.report_rows, t.campaign_bidding_targets, t.campaign_efficiency,
-                                 t.recommended_targets)
+    return rp.target_adjustments(t.report_base, t.campaign_bidding_targets, t.campaign_efficiency)
 
 
 def account_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Per account: 30-day spend and top weekly uplift in the reporting currency."""
     t = daily(spark, root)
-    return rp.account_rollup(t.report_rows, t.account_rates, t.rolling_metrics, t.recommendation_ranking,
-                             t.weekly_uplift)
+    return rp.account_rollup(t.report_base, t.rolling_metrics)
 
 
 def manager_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Per manager shard: sums of its accounts' rollups."""
     t = daily(spark, root)
-    rollup = rp.account_rollup(t.report_rows, t.account_rates, t.rolling_metrics, t.recommendation_ranking,
-                               t.weekly_uplift)
+    rollup = rp.account_rollup(t.report_base, t.rolling_metrics)
     return rp.manager_rollup(t.tables["accounts"], rollup)
 
 

@@ -53,9 +53,8 @@ def latest_recommendations(current: DataFrame) -> DataFrame:
     return current.select("campaign_segment", "recommendation_type", "recommendation_id", "recommendation_date")
 
 
-def recommendation_impact(current: DataFrame) -> DataFrame:
-    """Weekly base and potential forecast metrics of each current row."""
-    return current.select("recommendation_id", *payloads.impact_columns("recommendation_impact"))
+def impact_columns() -> list:
+    return payloads.impact_columns("recommendation_impact")
 
 
 IMPACT_COLUMNS = [
@@ -65,19 +64,18 @@ IMPACT_COLUMNS = [
 ]
 
 
-def recommendation_payloads(current: DataFrame) -> DataFrame:
-    """Target multipliers and the donor budget id of each current row."""
+def payload_columns() -> list:
+    """Target multipliers and the donor budget id from the type payloads."""
     move = payloads.parse_json("recommendation_move_unused_budget_recommendation", payloads.MOVE_SCHEMA)
-    return current.select(
-        "recommendation_id",
+    return [
         payloads.target_multiplier("recommendation_raise_target_cpa_recommendation").alias("cpa_multiplier"),
         payloads.target_multiplier("recommendation_lower_target_roas_recommendation").alias("roas_multiplier"),
         segment_id(move["excessCampaignBudget"], 3).alias("donor_budget_id"),
-    )
+    ]
 
 
-def recommended_budgets(current: DataFrame) -> DataFrame:
-    """Current and new daily budget of each current row.
+def budget_columns() -> list:
+    """Current and new daily budget.
 
     The first of the budget payload, the forecasting payload and the move
     payload's budget recommendation that has a value; otherwise the weekly
@@ -97,54 +95,102 @@ def recommended_budgets(current: DataFrame) -> DataFrame:
             numeric_text(impact[side]["costMicros"]) / 7,
         ) / 1e6
 
-    return current.select(
-        "recommendation_id",
-        pick("currentBudgetAmountMicros", "baseMetrics").alias("current_budget"),
-        pick("recommendedBudgetAmountMicros", "potentialMetrics").alias("new_budget"),
-    )
+    return [pick("currentBudgetAmountMicros", "baseMetrics").alias("current_budget"),
+            pick("recommendedBudgetAmountMicros", "potentialMetrics").alias("new_budget")]
 
 
-def recommendation_link_ids(current: DataFrame) -> DataFrame:
-    """Link id decoded from each current row's resource-name token."""
+def link_columns() -> list:
+    """Account id text from the resource name and the link id in its token."""
     account = segment(REC_ID, 1)
-    return current.select("recommendation_id", account.alias("account_id"),
-                          links.link_id(REC_ID, account).alias("link_id"))
+    return [account.alias("link_account_id"), links.link_id(REC_ID, account).alias("link_id")]
 
 
-def report_rows(current: DataFrame, campaigns: DataFrame, accounts: DataFrame, cfg: Config) -> DataFrame:
+BASE_COLUMNS = ["recommendation_id", "recommendation_type", "recommendation_date", "campaign_segment"]
+
+
+def recommendation_values(current: DataFrame) -> DataFrame:
+    """Every value read from a current recommendation's record, in one projection.
+
+    Each JSON column is parsed once; the forecast, budgets, payload fields
+    and link id of a recommendation sit on one row, so later steps never
+    join recommendation-level tables with each other.
+    """
+    return current.select(*BASE_COLUMNS, *impact_columns(), *budget_columns(), *payload_columns(),
+                          *link_columns())
+
+
+def recommendation_impact(values: DataFrame) -> DataFrame:
+    """Weekly base and potential forecast metrics of each current row."""
+    return values.select(*IMPACT_COLUMNS)
+
+
+def recommendation_payloads(values: DataFrame) -> DataFrame:
+    return values.select("recommendation_id", "cpa_multiplier", "roas_multiplier", "donor_budget_id")
+
+
+def recommended_budgets(values: DataFrame) -> DataFrame:
+    return values.select("recommendation_id", "current_budget", "new_budget")
+
+
+def recommendation_link_ids(values: DataFrame) -> DataFrame:
+    return values.select("recommendation_id", F.col("link_account_id").alias("account_id"), "link_id")
+
+
+CAMPAIGN_COLUMNS = ["campaign_name", "channel_type", "channel_sub_type", "bidding_strategy_type", "budget_id",
+                    "strategy_id", "portfolio_resource_name", "is_ai_max", "url_expansion_enabled",
+                    "text_customization_enabled"]
+ROW_COLUMNS = ["recommendation_id", "recommendation_type", "recommendation_date", "account_id", "campaign_id",
+               "campaign_name", "account_name", "manager_id", "run_ts"]
+
+
+def match_campaigns(recs: DataFrame, campaigns: DataFrame, accounts: DataFrame, cfg: Config) -> DataFrame:
     """Each current recommendation matched to its campaign and account.
 
     ``campaigns`` is ``latest_campaigns`` and ``accounts`` is
     ``latest_accounts``.  The campaign segment must equal the campaign id
     written in decimal, so a leading zero never matches; unmatched rows are
     dropped.  When several accounts hold the campaign id, the lowest
-    account id wins, leaving one row per recommendation.
+    account id wins, leaving one row per recommendation.  The campaign's
+    attributes and the account's name, shard and currency come along.
     """
-    camp = campaigns.select(
-        F.col("customer_id").alias("account_id"), "campaign_id", "campaign_name",
-        F.col("campaign_id").cast("string").alias("_campaign_text"))
-    recs = current.select("recommendation_id", "recommendation_type", "recommendation_date", "campaign_segment")
-    matched = recs.join(camp, recs["campaign_segment"] == camp["_campaign_text"], "inner")
+    camp = campaigns.select(F.col("customer_id").alias("account_id"), "campaign_id", *CAMPAIGN_COLUMNS,
+                            F.col("campaign_id").cast("string").alias("_campaign_text"))
+    matched = recs.join(camp, recs["campaign_segment"] == camp["_campaign_text"], "inner").drop("_campaign_text")
     one = latest_per_key(matched, ["recommendation_id"], [F.col("account_id").asc(), F.col("campaign_id").asc()])
-    acct = accounts.select(F.col("customer_id").alias("account_id"), "account_name", "manager_id")
-    return one.join(acct, "account_id", "left").select(
-        "recommendation_id", "recommendation_type", "recommendation_date", "account_id", "campaign_id",
-        "campaign_name", "account_name", "manager_id", F.lit(cfg.run_timestamp).cast("timestamp").alias("run_ts"),
-    )
+    acct = accounts.select(F.col("customer_id").alias("account_id"), "account_name", "manager_id", "currency_code")
+    return one.join(acct, "account_id", "left").withColumn(
+        "run_ts", F.lit(cfg.run_timestamp).cast("timestamp"))
 
 
-def recommendation_ranking(rows: DataFrame, budgets: DataFrame) -> DataFrame:
-    """Order within each campaign: known new budget first, newest, then type."""
+def report_rows(current: DataFrame, campaigns: DataFrame, accounts: DataFrame, cfg: Config) -> DataFrame:
+    """Identity columns of each report row (see ``match_campaigns``)."""
+    return match_campaigns(current.select(*BASE_COLUMNS), campaigns, accounts, cfg).select(*ROW_COLUMNS)
+
+
+def with_rank(rows: DataFrame) -> DataFrame:
+    """Number each campaign's rows: known new budget first, newest, then type.
+
+    ``rows`` must carry ``new_budget``.  The recommendation id breaks any
+    remaining tie, so the numbering is repeatable.
+    """
     from pyspark.sql import Window
 
-    joined = rows.select("recommendation_id", "campaign_id", "recommendation_type", "recommendation_date").join(
-        budgets.select("recommendation_id", "new_budget"), "recommendation_id", "left")
-    joined = joined.withColumn("has_new_budget", F.col("new_budget").isNotNull())
+    rows = rows.withColumn("has_new_budget", F.col("new_budget").isNotNull())
     w = Window.partitionBy("campaign_id").orderBy(
         F.col("has_new_budget").desc(), F.col("recommendation_date").desc(),
         F.col("recommendation_type").asc(), F.col("recommendation_id").asc())
-    return joined.select("recommendation_id", "campaign_id", "recommendation_type", "recommendation_date",
-                         "has_new_budget", F.row_number().over(w).cast("long").alias("rank"))
+    return rows.withColumn("rank", F.row_number().over(w).cast("long"))
+
+
+RANKING_COLUMNS = ["recommendation_id", "campaign_id", "recommendation_type", "recommendation_date",
+                   "has_new_budget", "rank"]
+
+
+def recommendation_ranking(rows: DataFrame, budgets: DataFrame) -> DataFrame:
+    """Order within each campaign: known new budget first, newest, then type."""
+    joined = rows.select("recommendation_id", "campaign_id", "recommendation_type", "recommendation_date").join(
+        budgets.select("recommendation_id", "new_budget"), "recommendation_id", "left")
+    return with_rank(joined).select(*RANKING_COLUMNS)
 
 
 def unmatched_recommendations(eligible: DataFrame, rows: DataFrame, campaigns: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from adpacer.config import Config
 from adpacer.functions.columns import ratio
 from adpacer.operators.joins import bounded_broadcast
+from adpacer.operators.recommendations import match_campaigns, with_rank
 
 
 def campaign_bidding_targets(campaigns: DataFrame, portfolios: DataFrame, targets: DataFrame) -> DataFrame:
@@ -132,13 +133,42 @@ def forecast_efficiency(impact: DataFrame) -> DataFrame:
     )
 
 
-def projected_value(rows: DataFrame, rolling: DataFrame, impact: DataFrame, cfg: Config) -> DataFrame:
+def target_rates(fx: DataFrame, cfg: Config) -> DataFrame:
+    """Latest rate of each currency to the target currency, one row per currency.
+
+    ``fx`` is ``latest_fx_rates``.  The table is broadcast when its size is
+    within the configured bound (it has at most one row per currency).
+    """
+    rates = fx.where(F.col("target_currency") == cfg.target_currency).select(
+        F.col("base_currency").alias("currency_code"), "rate")
+    return bounded_broadcast(rates, cfg.broadcast_row_limit)
+
+
+def report_base(values: DataFrame, campaigns: DataFrame, accounts: DataFrame, rates: DataFrame,
+                cfg: Config) -> DataFrame:
+    """The matched, ranked report rows with every recommendation-level value.
+
+    ``values`` is ``recommendation_values``; the result adds the campaign's
+    attributes, the account's name, shard, currency and latest rate, the
+    rank within the campaign and the weekly uplift.  Every report draws on
+    this one frame.
+    """
+    matched = with_rank(match_campaigns(values, campaigns, accounts, cfg))
+    j = matched.join(rates, "currency_code", "left")
+    return j.select(
+        "*",
+        (F.col("potential_cost") - F.col("base_cost")).alias("weekly_cost_increase"),
+        (F.col("potential_conversions") - F.col("base_conversions")).alias("new_weekly_conversions"),
+        (F.col("potential_value") - F.col("base_value")).alias("weekly_value_increase"),
+    )
+
+
+def projected_value(base: DataFrame, rolling: DataFrame, cfg: Config) -> DataFrame:
     """Potential conversions valued at the campaign's observed value per conversion."""
     r = rolling.select(F.col("customer_id").alias("account_id"), "campaign_id",
                        "value_30d", "conversions_30d", "custom_value", "custom_conversions")
-    i = impact.select("recommendation_id", "potential_conversions")
-    j = rows.select("recommendation_id", "account_id", "campaign_id").join(
-        r, ["account_id", "campaign_id"], "left").join(i, "recommendation_id", "left")
+    j = base.select("recommendation_id", "account_id", "campaign_id", "potential_conversions").join(
+        r, ["account_id", "campaign_id"], "left")
     pc = F.col("potential_conversions")
     return j.select(
         "recommendation_id",
@@ -147,67 +177,59 @@ def projected_value(rows: DataFrame, rolling: DataFrame, impact: DataFrame, cfg:
     )
 
 
-def account_rates(accounts: DataFrame, fx: DataFrame, cfg: Config) -> DataFrame:
-    """Each account's currency and the latest rate of that currency to the target.
-
-    ``fx`` is ``latest_fx_rates``; it is cut to the target currency, one row
-    per base currency, and broadcast when within the size bound.
-    """
-    to_target = fx.where(F.col("target_currency") == cfg.target_currency).select(
-        F.col("base_currency").alias("currency_code"), "rate")
-    to_target = bounded_broadcast(to_target, cfg.broadcast_row_limit)
-    a = accounts.select(F.col("customer_id").alias("account_id"), "currency_code")
-    return a.join(to_target, "currency_code", "left")
-
-
-def target_currency_amounts(rows: DataFrame, rates: DataFrame, budgets: DataFrame, impact: DataFrame) -> DataFrame:
+def target_currency_amounts(base: DataFrame) -> DataFrame:
     """Report amounts divided by the latest rate (local units per target unit)."""
-    j = (rows.select("recommendation_id", "account_id")
-         .join(rates, "account_id", "left")
-         .join(budgets.select("recommendation_id", "current_budget", "new_budget"), "recommendation_id", "left")
-         .join(impact.select("recommendation_id", "base_value", "potential_value", "base_cost", "potential_cost"),
-               "recommendation_id", "left"))
-    return j.select(
+    return base.select(
         "recommendation_id", "currency_code", "rate",
         ratio("current_budget", "rate").alias("current_budget_eur"),
         ratio("new_budget", "rate").alias("new_budget_eur"),
         ratio("base_value", "rate").alias("base_value_eur"),
         ratio("potential_value", "rate").alias("potential_value_eur"),
-        ratio(F.col("potential_cost") - F.col("base_cost"), "rate").alias("weekly_cost_increase_eur"),
+        ratio("weekly_cost_increase", "rate").alias("weekly_cost_increase_eur"),
     )
 
 
-def recommended_targets(rows: DataFrame, bidding: DataFrame, payload: DataFrame) -> DataFrame:
-    """Effective target times the recommended multiplier."""
+def with_targets(base: DataFrame, bidding: DataFrame) -> DataFrame:
+    """Report rows with the campaign's effective targets and the proposed ones."""
     b = bidding.select(F.col("customer_id").alias("account_id"), "campaign_id",
                        "effective_target_cpa", "effective_target_roas")
-    j = (rows.select("recommendation_id", "account_id", "campaign_id")
-         .join(b, ["account_id", "campaign_id"], "left")
-         .join(payload.select("recommendation_id", "cpa_multiplier", "roas_multiplier"), "recommendation_id", "left"))
-    return j.select(
-        "recommendation_id", "cpa_multiplier", "roas_multiplier",
-        (F.col("effective_target_cpa") * F.col("cpa_multiplier")).alias("new_target_cpa"),
-        (F.col("effective_target_roas") * F.col("roas_multiplier")).alias("new_target_roas"),
-    )
+    j = base.join(b, ["account_id", "campaign_id"], "left")
+    return j.select("*",
+                    (F.col("effective_target_cpa") * F.col("cpa_multiplier")).alias("new_target_cpa"),
+                    (F.col("effective_target_roas") * F.col("roas_multiplier")).alias("new_target_roas"))
 
 
-def reallocation_sources(rows: DataFrame, payload: DataFrame, budgets: DataFrame, periods: DataFrame,
-                         by_budget: DataFrame) -> DataFrame:
-    """The donor budget of each move-unused-budget recommendation.
+def recommended_targets(base: DataFrame, bidding: DataFrame) -> DataFrame:
+    """Effective target times the recommended multiplier."""
+    return with_targets(base, bidding).select(
+        "recommendation_id", "cpa_multiplier", "roas_multiplier", "new_target_cpa", "new_target_roas")
+
+
+def with_donor(rows: DataFrame, budgets: DataFrame, periods: DataFrame, by_budget: DataFrame) -> DataFrame:
+    """Rows with the donor budget named by their move payload.
 
     The donor's budget row is looked up in the recipient's account; its
     period by the donor id alone, so it can exist without the budget row.
+    Rows without a donor id get NULL donor columns.
     """
-    move = rows.where(F.col("recommendation_type") == "MOVE_UNUSED_BUDGET").select("recommendation_id", "account_id")
-    move = move.join(payload.select("recommendation_id", "donor_budget_id"), "recommendation_id", "left")
     b = budgets.select(F.col("customer_id").alias("account_id"), F.col("budget_id").alias("donor_budget_id"),
                        F.col("budget_name").alias("donor_name"), F.col("delivery_method").alias("donor_delivery_method"),
                        F.col("is_shared").alias("donor_is_shared"), F.col("daily_amount").alias("donor_amount"))
     p = periods.select(F.col("budget_id").alias("donor_budget_id"), F.col("period").alias("donor_period"))
     c = by_budget.select(F.col("customer_id").alias("account_id"), F.col("budget_id").alias("donor_budget_id"),
                          F.col("campaign_names").alias("donor_campaigns"))
-    j = (move.join(b, ["account_id", "donor_budget_id"], "left")
-         .join(p, "donor_budget_id", "left")
-         .join(c, ["account_id", "donor_budget_id"], "left"))
-    return j.select("recommendation_id", "donor_budget_id", "donor_name", "donor_period", "donor_delivery_method",
-                    "donor_is_shared", "donor_amount", "donor_campaigns")
+    return (rows.join(b, ["account_id", "donor_budget_id"], "left")
+            .join(p, "donor_budget_id", "left")
+            .join(c, ["account_id", "donor_budget_id"], "left"))
+
+
+def reallocation_rows(base: DataFrame, budgets: DataFrame, periods: DataFrame, by_budget: DataFrame) -> DataFrame:
+    """Move-unused-budget report rows with their donor and recipient budgets."""
+    move = base.where(F.col("recommendation_type") == "MOVE_UNUSED_BUDGET").select(
+        "recommendation_id", "account_id", "campaign_id", F.col("budget_id").alias("recipient_budget_id"),
+        "donor_budget_id", "current_budget", "new_budget")
+    return with_donor(move, budgets, periods, by_budget)
+
+
+REALLOCATION_COLUMNS = ["recommendation_id", "donor_budget_id", "donor_name", "donor_period", "donor_delivery_method",
+                        "donor_is_shared", "donor_amount", "donor_campaigns"]

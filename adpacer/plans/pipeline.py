@@ -116,43 +116,52 @@ class DailyTables:
     def current_recommendations(self) -> DataFrame:
         return rec.current_recommendations(self.eligible_recommendations)
 
+    @cached_property
+    def recommendation_values(self) -> DataFrame:
+        return rec.recommendation_values(self.current_recommendations)
+
     @cached_property
     def recommendation_impact(self) -> DataFrame:
-        return rec.recommendation_impact(self.current_recommendations)
+        return rec.recommendation_impact(self.recommendation_values)
 
     @cached_property
     def recommendation_payloads(self) -> DataFrame:
-        return rec.recommendation_payloads(self.current_recommendations)
+        return rec.recommendation_payloads(self.recommendation_values)
 
     @cached_property
     def recommended_budgets(self) -> DataFrame:
-        return rec.recommended_budgets(self.current_recommendations)
+        return rec.recommended_budgets(self.recommendation_values)
 
     @cached_property
     def recommendation_link_ids(self) -> DataFrame:
-        return rec.recommendation_link_ids(self.current_recommendations)
+        return rec.recommendation_link_ids(self.recommendation_values)
+
+    @cached_property
+    def target_rates(self) -> DataFrame:
+        return ms.target_rates(self.latest_fx_rates, self.cfg)
+
+    @cached_property
+    def report_base(self) -> DataFrame:
+        return ms.report_base(self.recommendation_values, self.latest_campaigns, self.latest_accounts,
+                              self.target_rates, self.cfg)
 
     @cached_property
     def report_rows(self) -> DataFrame:
-        return rec.report_rows(self.current_recommendations, self.latest_campaigns, self.latest_accounts, self.cfg)
+        return self.report_base.select(*rec.ROW_COLUMNS)
 
     @cached_property
     def recommendation_ranking(self) -> DataFrame:
-        return rec.recommendation_ranking(self.report_rows, self.recommended_budgets)
+        return self.report_base.select(*rec.RANKING_COLUMNS)
 
     @cached_property
     def weekly_uplift(self) -> DataFrame:
         return ms.weekly_uplift(self.recommendation_impact)
 
-    @cached_property
-    def account_rates(self) -> DataFrame:
-        return ms.account_rates(self.latest_accounts, self.latest_fx_rates, self.cfg)
-
     @cached_property
     def recommended_targets(self) -> DataFrame:
-        return ms.recommended_targets(self.report_rows, self.campaign_bidding_targets, self.recommendation_payloads)
+        return ms.recommended_targets(self.report_base, self.campaign_bidding_targets)
 
     @cached_property
-    def reallocation_sources(self) -> DataFrame:
-        return ms.reallocation_sources(self.report_rows, self.recommendation_payloads, self.latest_budgets,
-                                       self.latest_budget_periods, self.campaigns_by_budget)
+    def reallocation_rows(self) -> DataFrame:
+        return ms.reallocation_rows(self.report_base, self.latest_budgets, self.latest_budget_periods,
+                                    self.campaigns_by_budget)

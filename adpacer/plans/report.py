@@ -14,19 +14,13 @@ from pyspark.sql import functions as F
 
 from adpacer.functions import links
 from adpacer.functions.columns import ratio
+from adpacer.plans.measures import with_donor
 from adpacer.plans.pipeline import DailyTables
 
 
 def recommendation_report(t: DailyTables) -> DataFrame:
     cfg = t.cfg
-    rows = t.report_rows.select("recommendation_id", "recommendation_type", "recommendation_date",
-                                "account_id", "campaign_id", "account_name", "manager_id", "run_ts")
-    camp = t.latest_campaigns.select(
-        F.col("customer_id").alias("account_id"), "campaign_id", "campaign_name", "channel_type",
-        "channel_sub_type", "bidding_strategy_type", "budget_id", "portfolio_resource_name",
-        "is_ai_max", "url_expansion_enabled", "text_customization_enabled")
-    rates = t.account_rates
-    fx_target = rates.select("account_id", "currency_code", "rate").withColumn(
+    base = t.report_base.withColumn(
         "currency_code_global", F.when(F.col("rate").isNotNull(), F.lit(cfg.target_currency)))
     budget = t.latest_budgets.select(
         F.col("customer_id").alias("_b_account"), F.col("budget_id").alias("_b_id"), "budget_name",
@@ -34,28 +28,19 @@ def recommendation_report(t: DailyTables) -> DataFrame:
     period = t.latest_budget_periods.select(F.col("budget_id").alias("_p_id"), F.col("period").alias("budget_period"))
     bidding = t.campaign_bidding_targets.select(
         F.col("customer_id").alias("account_id"), "campaign_id", "is_portfolio", "ownership", "is_local",
-        "is_manager_owned", "effective_target_cpa", "effective_target_roas", "strategy_id")
+        "is_manager_owned", "effective_target_cpa", "effective_target_roas")
     portfolio = t.portfolio_strategies.select("strategy_id", F.col("name").alias("portfolio_name"))
     rolling = t.rolling_metrics.withColumnRenamed("customer_id", "account_id")
     auction = t.auction_metrics.drop("target_cpa", "target_roas")
-    recs = (t.recommendation_impact
-            .join(t.recommended_budgets, "recommendation_id")
-            .join(t.recommendation_payloads, "recommendation_id")
-            .join(t.recommendation_link_ids.select("recommendation_id", "link_id"), "recommendation_id"))
-    rank = t.recommendation_ranking.select("recommendation_id", F.col("rank").alias("recommendation_number"))
-    donor = t.reallocation_sources.drop("donor_budget_id")
 
-    j = (rows.join(rank, "recommendation_id", "left")
-         .join(recs, "recommendation_id", "left")
-         .join(camp, ["account_id", "campaign_id"], "left")
-         .join(fx_target, "account_id", "left")
+    j = (base
          .join(budget, (F.col("account_id") == F.col("_b_account")) & (F.col("budget_id") == F.col("_b_id")), "left")
          .join(period, F.col("_b_id") == F.col("_p_id"), "left")
          .join(bidding, ["account_id", "campaign_id"], "left")
          .join(portfolio, "strategy_id", "left")
          .join(rolling, ["account_id", "campaign_id"], "left")
-         .join(auction, "campaign_id", "left")
-         .join(donor, "recommendation_id", "left"))
+         .join(auction, "campaign_id", "left"))
+    j = with_donor(j, t.latest_budgets, t.latest_budget_periods, t.campaigns_by_budget)
 
     c = F.col
     avg_roas_30 = F.coalesce(c("avg_target_roas_30d"), c("effective_target_roas"))
@@ -66,7 +51,7 @@ def recommendation_report(t: DailyTables) -> DataFrame:
     null_long = F.lit(None).cast("long")
     budget_30 = c("daily_amount") * cfg.long_window
     return j.select(
-        c("recommendation_number").cast("long").alias("recommendationNumber"),
+        c("rank").alias("recommendationNumber"),
         c("manager_id").alias("mccId"),
         c("account_id").alias("accountId"),
         c("account_name").alias("accountName"),

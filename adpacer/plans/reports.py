@@ -1,8 +1,10 @@
 """Dashboard tables built from the report's reduced inputs.
 
-Campaign figures repeat on every recommendation of the campaign, and a
-shared budget on every campaign that uses it, so these tables reduce to
-one row per campaign (or account, or manager) before summing.
+``base`` is ``measures.report_base``: one row per report row with its rank,
+budgets, forecast, uplift and rate.  Campaign figures repeat on every
+recommendation of the campaign, and a shared budget on every campaign that
+uses it, so these tables reduce to one row per campaign (or account, or
+manager) before summing.
 """
 
 from __future__ import annotations
@@ -13,28 +15,23 @@ from pyspark.sql import functions as F
 from adpacer.config import BUDGET_TYPES, Config, TARGET_TYPES
 from adpacer.functions.columns import ratio
 from adpacer.operators.latest import latest_per_key
+from adpacer.plans.measures import with_targets
 
 
-def budget_limited_campaigns(rows: DataFrame, ranking: DataFrame, budgets: DataFrame, uplift: DataFrame,
-                             auction: DataFrame) -> DataFrame:
+def budget_limited_campaigns(base: DataFrame, auction: DataFrame) -> DataFrame:
     """Per campaign, its best-ranked budget recommendation and the weekly uplift."""
-    r = rows.where(F.col("recommendation_type").isin(*BUDGET_TYPES)).select(
-        "recommendation_id", "account_id", "campaign_id", "recommendation_type")
-    r = r.join(ranking.select("recommendation_id", "rank"), "recommendation_id", "left")
-    best = latest_per_key(r, ["campaign_id"], [F.col("rank").asc(), F.col("recommendation_id").asc()])
-    j = (best.join(budgets.select("recommendation_id", "current_budget", "new_budget"), "recommendation_id", "left")
-         .join(uplift.select("recommendation_id", "new_weekly_conversions", "weekly_value_increase"),
-               "recommendation_id", "left")
-         .join(auction.select("campaign_id", "budget_lost_30d"), "campaign_id", "left"))
+    rows = base.where(F.col("recommendation_type").isin(*BUDGET_TYPES))
+    best = latest_per_key(rows, ["campaign_id"], [F.col("rank").asc(), F.col("recommendation_id").asc()])
+    j = best.join(auction.select("campaign_id", "budget_lost_30d"), "campaign_id", "left")
     return j.select("campaign_id", "account_id", "recommendation_id", "recommendation_type",
                     "current_budget", "new_budget",
                     F.col("new_weekly_conversions").alias("conversion_uplift"),
                     F.col("weekly_value_increase").alias("value_uplift"), "budget_lost_30d")
 
 
-def spend_vs_budget(rows: DataFrame, pacing: DataFrame) -> DataFrame:
+def spend_vs_budget(base: DataFrame, pacing: DataFrame) -> DataFrame:
     """Spend against budget once per campaign that has recommendations."""
-    camps = rows.select("account_id", "campaign_id").distinct()
+    camps = base.select("account_id", "campaign_id").distinct()
     p = pacing.select(F.col("customer_id").alias("account_id"), "campaign_id", "budget_id", "daily_budget",
                       "yesterday_cost", "used_fraction", "cost_30d", "budget_30d", "headroom_30d")
     return camps.join(p, ["account_id", "campaign_id"], "left").select(
@@ -42,28 +39,21 @@ def spend_vs_budget(rows: DataFrame, pacing: DataFrame) -> DataFrame:
         "cost_30d", "budget_30d", "headroom_30d")
 
 
-def budget_reallocations(sources: DataFrame, rows: DataFrame, campaigns: DataFrame, budgets: DataFrame) -> DataFrame:
-    """Each move recommendation's donor, recipient and daily amount to move."""
-    recip = campaigns.select(F.col("customer_id").alias("account_id"), "campaign_id",
-                             F.col("budget_id").alias("recipient_budget_id"))
-    j = (sources.select("recommendation_id", "donor_budget_id", "donor_name", "donor_amount")
-         .join(rows.select("recommendation_id", "account_id", "campaign_id"), "recommendation_id", "inner")
-         .join(recip, ["account_id", "campaign_id"], "left")
-         .join(budgets.select("recommendation_id", "current_budget", "new_budget"), "recommendation_id", "left"))
-    return j.select("recommendation_id", "account_id", "campaign_id", "recipient_budget_id", "donor_budget_id",
-                    "donor_name", "donor_amount",
-                    (F.col("new_budget") - F.col("current_budget")).alias("amount_moved"))
+def budget_reallocations(reallocations: DataFrame) -> DataFrame:
+    """Each move recommendation's donor, recipient and daily amount to move.
+
+    ``reallocations`` is ``measures.reallocation_rows``.
+    """
+    return reallocations.select("recommendation_id", "account_id", "campaign_id", "recipient_budget_id",
+                                "donor_budget_id", "donor_name", "donor_amount",
+                                (F.col("new_budget") - F.col("current_budget")).alias("amount_moved"))
 
 
-def target_adjustments(rows: DataFrame, bidding: DataFrame, efficiency: DataFrame, targets: DataFrame) -> DataFrame:
+def target_adjustments(base: DataFrame, bidding: DataFrame, efficiency: DataFrame) -> DataFrame:
     """Current, actual and proposed target of each bid-target recommendation."""
-    r = rows.where(F.col("recommendation_type").isin(*TARGET_TYPES)).select(
-        "recommendation_id", "account_id", "campaign_id", "recommendation_type")
-    b = bidding.select(F.col("customer_id").alias("account_id"), "campaign_id",
-                       "effective_target_cpa", "effective_target_roas")
+    rows = with_targets(base.where(F.col("recommendation_type").isin(*TARGET_TYPES)), bidding)
     e = efficiency.select(F.col("customer_id").alias("account_id"), "campaign_id", "cpa_30d", "roas_30d")
-    j = (r.join(b, ["account_id", "campaign_id"], "left").join(e, ["account_id", "campaign_id"], "left")
-         .join(targets, "recommendation_id", "left"))
+    j = rows.join(e, ["account_id", "campaign_id"], "left")
     is_cpa = F.col("recommendation_type") == "RAISE_TARGET_CPA"
 
     def pick(cpa: str, roas: str):
@@ -76,31 +66,23 @@ def target_adjustments(rows: DataFrame, bidding: DataFrame, efficiency: DataFram
                     pick("cpa_multiplier", "roas_multiplier").alias("multiplier"))
 
 
-def account_rollup(rows: DataFrame, rates: DataFrame, rolling: DataFrame, ranking: DataFrame,
-                   uplift: DataFrame) -> DataFrame:
+def account_rollup(base: DataFrame, rolling: DataFrame) -> DataFrame:
     """Per account: 30-day spend and top-ranked weekly uplift in the target currency.
 
     Spend counts each report campaign once; uplift sums only rank-1 rows;
     ``rows_without_rate`` counts report rows whose account has no usable rate.
     """
-    rate = rates.select("account_id", "rate")
-    r = (rows.select("recommendation_id", "account_id", "campaign_id")
-         .join(rate, "account_id", "left")
-         .join(ranking.select("recommendation_id", "rank"), "recommendation_id", "left")
-         .join(uplift.select("recommendation_id", "weekly_cost_increase", "new_weekly_conversions"),
-               "recommendation_id", "left"))
     top = F.col("rank") == 1
-    per_account = r.groupBy("account_id").agg(
+    per_account = base.groupBy("account_id").agg(
         F.first("rate", ignorenulls=True).alias("rate"),
         F.sum(F.when(top, ratio("weekly_cost_increase", "rate"))).alias("weekly_cost_increase_eur"),
         F.sum(F.when(top, F.col("new_weekly_conversions"))).alias("weekly_conversions"),
         F.sum(F.when(F.col("rate").isNull() | (F.col("rate") == 0), F.lit(1)).otherwise(F.lit(0)))
         .cast("long").alias("rows_without_rate"),
     )
-    camps = (rows.select("account_id", "campaign_id").distinct()
+    camps = (base.select("account_id", "campaign_id", "rate").dropDuplicates(["account_id", "campaign_id"])
              .join(rolling.select(F.col("customer_id").alias("account_id"), "campaign_id", "cost_30d"),
                    ["account_id", "campaign_id"], "left")
-             .join(rate, "account_id", "left")
              .groupBy("account_id").agg(
                  F.count("*").alias("campaigns"),
                  F.sum(ratio("cost_30d", "rate")).alias("spend_30d_eur")))
