@@ -36,30 +36,24 @@ def fetch_info(spark: SparkSession, batches: DataFrame) -> list[tuple[int, dt.da
     return [(r["batch_id"], r["as_of"], r["base_currency"], r["n"] or 0) for r in rows]
 
 
-def open_rate_table(store: VersionedTable, seed: DataFrame | None) -> DataFrame:
-    """The table's newest state; a new table starts from ``seed`` or empty."""
-    current = store.read()
-    if current is not None:
-        return current
-    spark = store.spark
-    initial = seed if seed is not None else spark.createDataFrame([], schemas.FX_RATES)
-    store.write(initial, batch_id=None)
-    return store.read()
-
-
 def apply_fetches(store: VersionedTable, seed: DataFrame | None, batches: DataFrame, cfg: Config,
                   fold: int = 8) -> DataFrame:
     """Apply the fetches in ``batches`` to the table in batch order.
 
+    A new table starts from ``seed`` (or empty, with the fixed schema).
     Fetches for another currency than the target, fetches without a valid
     quote, and fetches at or before the last applied one change nothing.
     Up to ``fold`` fetches are merged lazily before the state is written as
     a version, which also cuts the plan's lineage.
     """
     spark = store.spark
-    current = open_rate_table(store, seed)
     head = store.head()
-    applied = head[1] if head and head[1] is not None else None
+    if head is None:
+        version, applied = 0, None
+        current = seed if seed is not None else spark.createDataFrame([], schemas.FX_RATES)
+    else:
+        version, applied = head
+        current = store.read(version)
     source = fetch_source(batches)
     pending, last_id = 0, None
     for batch_id, as_of, currency, n in fetch_info(spark, batches):
@@ -72,11 +66,11 @@ def apply_fetches(store: VersionedTable, seed: DataFrame | None, batches: DataFr
         current = fx.fx_merge(current, rows, as_of, cfg.fx_keep_days)
         pending += 1
         if pending == fold:
-            store.write(current, batch_id=last_id)
-            current, pending = store.read(), 0
-    if last_id is not None and (pending or store.head()[1] != last_id):
-        store.write(current, batch_id=last_id)
-    return store.read()
+            version = store.write(current, batch_id=last_id, after=version)
+            current, pending = store.read(version), 0
+    if pending or version == 0 or (last_id is not None and last_id != applied):
+        version = store.write(current, batch_id=last_id if last_id is not None else applied, after=version)
+    return store.read(version)
 
 
 def refresh_newest(store: VersionedTable, seed: DataFrame | None, batches: DataFrame, cfg: Config) -> DataFrame:

@@ -48,16 +48,25 @@ class VersionedTable:
         row = log.orderBy(F.col("version").desc()).select("version", "batch_id").first()
         return None if row is None else (row["version"], row["batch_id"])
 
-    def read(self) -> DataFrame | None:
-        head = self.head()
-        if head is None:
-            return None
-        return self.spark.read.schema(self.schema).parquet(self._version_path(head[0]))
+    def read(self, version: int | None = None) -> DataFrame | None:
+        """The newest committed state, or the given committed version."""
+        if version is None:
+            head = self.head()
+            if head is None:
+                return None
+            version = head[0]
+        return self.spark.read.schema(self.schema).parquet(self._version_path(version))
+
+    def write(self, df: DataFrame, batch_id: int | None = None, after: int | None = None) -> int:
+        """Write ``df`` as the next version and commit it; returns the version.
 
-    def write(self, df: DataFrame, batch_id: int | None = None) -> int:
-        """Write ``df`` as the next version and commit it; returns the version."""
-        head = self.head()
-        version = 1 if head is None else head[0] + 1
+        ``after`` is the version the caller last read, which saves reading
+        the commit log again (the table has a single writer).
+        """
+        if after is None:
+            head = self.head()
+            after = 0 if head is None else head[0]
+        version = after + 1
         df.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(self._version_path(version))
         commit = self.spark.createDataFrame(
             [(version, batch_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], COMMIT_SCHEMA)
