@@ -106,3 +106,67 @@ def fx_merge(current: DataFrame, source: DataFrame, as_of: dt.date, keep_days: i
 def utc_day(ts_col: str, session_tz: str):
     """The UTC calendar day of a timestamp column."""
     return F.to_date(F.to_utc_timestamp(F.col(ts_col), session_tz))
+
+
+FETCH_SCHEMA = T.StructType([
+    T.StructField("fetch_index", T.LongType()),
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("cutoff", T.DateType()),
+    T.StructField("prev_cutoff", T.DateType()),
+])
+
+
+def fx_merge_many(current: DataFrame, sources: DataFrame, fetches: DataFrame, n: int, first_cutoff: dt.date,
+                  last_cutoff: dt.date, target: str) -> DataFrame:
+    """The state after upserting ``n`` fetches in order, in one pass.
+
+    ``sources`` holds the merge rows of every fetch with its ``batch_id``;
+    ``fetches`` has one row per applied fetch: its position (1..n) and its
+    retention cutoff (``as_of - keep_days``), with cutoffs non-decreasing in
+    fetch order.  Under that order a key is purged by every fetch whose
+    cutoff is past its date and which does not carry it, so its final state
+    follows from its last appearance alone:
+
+    - it survives when the last fetch carries it, or its date is on or after
+      the last cutoff (no fetch purges it);
+    - its rate is the one of its last appearance, else the table's;
+    - it keeps the table's target currency when it was in the table and no
+      purge hit it before its last appearance; otherwise it was inserted by a
+      fetch and carries the fetch's target.
+
+    Equivalent to applying ``fx_merge`` once per fetch, without a chain of
+    ``n`` joins.
+    """
+    f = F.broadcast(fetches)
+    rows = sources.join(f.select("batch_id", "fetch_index", "cutoff"), "batch_id")
+    key = MERGE_KEY
+    per_key = rows.groupBy(*key).agg(
+        F.max("fetch_index").alias("last_fetch"),
+        F.max_by("rate", "fetch_index").alias("last_rate"),
+        F.max_by("cutoff", "fetch_index").alias("last_fetch_cutoff"),
+        F.count(F.when(F.col("cutoff") > F.col("date"), F.lit(1))).alias("carried_past_cutoff"),
+    )
+    # First fetch whose cutoff is past each date: dates in [prev_cutoff, cutoff)
+    # of fetch i map to i; earlier dates to 1; later dates to n + 1.
+    first_purge = f.where(F.col("prev_cutoff").isNotNull()).select(
+        F.explode(F.sequence("prev_cutoff", F.date_sub("cutoff", 1))).alias("date"), "fetch_index")
+    t = current.select(*[F.col(c).alias(f"t_{c}") for c in RATE_COLUMNS])
+    j = per_key.join(t, (per_key["date"] == t["t_date"]) & (per_key["base_currency"] == t["t_base_currency"]), "full")
+    j = j.select("*", F.coalesce("date", "t_date").alias("_date"),
+                 F.coalesce("base_currency", "t_base_currency").alias("_base"))
+    j = j.join(F.broadcast(first_purge.withColumnRenamed("date", "_date").withColumnRenamed(
+        "fetch_index", "_first_purge")), "_date", "left")
+    d = F.col("_date")
+    first = F.coalesce(F.col("_first_purge"),
+                       F.when(d < F.lit(first_cutoff), F.lit(1)).otherwise(F.lit(n + 1)))
+    last = F.col("last_fetch")
+    before_last_in_range = F.col("carried_past_cutoff") - F.when(F.col("last_fetch_cutoff") > d, 1).otherwise(0)
+    purged_before_last = F.greatest(last - first, F.lit(0)) > before_last_in_range
+    in_table = F.col("t_date").isNotNull()
+    survives = F.coalesce(last == n, F.lit(False)) | (d >= F.lit(last_cutoff))
+    keeps_target = in_table & (last.isNull() | ~F.coalesce(purged_before_last, F.lit(False)))
+    return j.where(survives).select(
+        d.alias("date"), F.col("_base").alias("base_currency"),
+        F.when(keeps_target, F.col("t_target_currency")).otherwise(F.lit(target)).alias("target_currency"),
+        F.when(last.isNotNull(), F.col("last_rate")).otherwise(F.col("t_rate")).alias("rate"),
+    )

@@ -43,8 +43,10 @@ def apply_fetches(store: VersionedTable, seed: DataFrame | None, batches: DataFr
     A new table starts from ``seed`` (or empty, with the fixed schema).
     Fetches for another currency than the target, fetches without a valid
     quote, and fetches at or before the last applied one change nothing.
-    Up to ``fold`` fetches are merged lazily before the state is written as
-    a version, which also cuts the plan's lineage.
+    When the fetch days do not decrease in batch order (the normal case),
+    all fetches are applied in one pass with ``fx_merge_many``; otherwise
+    they are merged one by one, writing a version every ``fold`` fetches to
+    cut the plan's lineage.  The new state is written as one version.
     """
     spark = store.spark
     head = store.head()
@@ -54,22 +56,30 @@ def apply_fetches(store: VersionedTable, seed: DataFrame | None, batches: DataFr
     else:
         version, applied = head
         current = store.read(version)
-    source = fetch_source(batches)
-    pending, last_id = 0, None
-    for batch_id, as_of, currency, n in fetch_info(spark, batches):
-        if applied is not None and batch_id <= applied:
-            continue
-        last_id = batch_id
-        if currency != cfg.target_currency or n == 0:
-            continue
-        rows = source.where(F.col("batch_id") == batch_id).drop("batch_id")
-        current = fx.fx_merge(current, rows, as_of, cfg.fx_keep_days)
-        pending += 1
-        if pending == fold:
-            version = store.write(current, batch_id=last_id, after=version)
-            current, pending = store.read(version), 0
-    if pending or version == 0 or (last_id is not None and last_id != applied):
-        version = store.write(current, batch_id=last_id if last_id is not None else applied, after=version)
+    info = [f for f in fetch_info(spark, batches) if applied is None or f[0] > applied]
+    last_id = info[-1][0] if info else applied
+    effective = [f for f in info if f[2] == cfg.target_currency and f[3] > 0]
+    keep = dt.timedelta(days=cfg.fx_keep_days)
+    cutoffs = [f[1] - keep for f in effective]
+    source = fetch_source(batches).persist()
+    if effective and all(a <= b for a, b in zip(cutoffs, cutoffs[1:])):
+        meta = spark.createDataFrame(
+            [(i + 1, f[0], cutoffs[i], cutoffs[i - 1] if i else None) for i, f in enumerate(effective)],
+            fx.FETCH_SCHEMA)
+        current = fx.fx_merge_many(current, source, meta, len(effective), cutoffs[0], cutoffs[-1],
+                                   cfg.target_currency)
+    else:
+        pending = 0
+        for batch_id, as_of, _, _ in effective:
+            rows = source.where(F.col("batch_id") == batch_id).drop("batch_id")
+            current = fx.fx_merge(current, rows, as_of, cfg.fx_keep_days)
+            pending += 1
+            if pending == fold:
+                version = store.write(current, batch_id=batch_id, after=version)
+                current, pending = store.read(version), 0
+    if version == 0 or last_id != applied or effective:
+        version = store.write(current, batch_id=last_id, after=version)
+    source.unpersist()
     return store.read(version)
 
 

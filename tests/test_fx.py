@@ -166,3 +166,26 @@ def test_lookback(spark):
     one = rates(spark, [(D(2001, 6, 1), "GBP", "EUR", 0.8)])
     assert tuple(fx.fx_lookback(empty, CFG).first()) == (0, 30, D(2001, 6, 1))
     assert tuple(fx.fx_lookback(one, CFG).first()) == (1, 3, D(2001, 6, 28))
+
+
+def test_one_pass_fold_equals_sequential_fold_on_random_fetches(spark, scratch):
+    import random
+
+    rng = random.Random(7)
+    currencies = ["GBP", "USD", "JPY", "EUR"]
+    for trial in range(6):
+        initial = {(D(2001, 5, 1) + dt.timedelta(days=rng.randrange(70)), rng.choice(currencies[:3])):
+                   (rng.choice(["EUR", "USD"]), rng.choice([0.0, 0.5, 1.25])) for _ in range(8)}
+        initial_rows = [(d, c, t, r) for (d, c), (t, r) in initial.items()]
+        fetches, day = [], D(2001, 6, 1)
+        for i in range(rng.randrange(1, 7)):
+            day = day + dt.timedelta(days=rng.randrange(0, 12))
+            els = [q((day - dt.timedelta(days=rng.randrange(0, 40))).isoformat(), rng.choice(currencies),
+                     rng.choice([0.7, 0.8, 0, None, "n/a", "1.5"])) for _ in range(rng.randrange(0, 6))]
+            fetches.append((10 * trial + i, day, rng.choice(["EUR", "EUR", "EUR", "USD"]), els))
+        store = VersionedTable(spark, os.path.join(scratch, f"t{trial}"), schemas.FX_RATES)
+        seed = rates(spark, initial_rows) if initial_rows else None
+        got = state(apply_fetches(store, seed, batch(spark, fetches), CFG))
+        expected = brute_force(initial_rows, [(b, d, c, [e for e in els if not (isinstance(e.get("rate"), str)
+                                               and e["rate"] == "n/a")]) for b, d, c, els in fetches])
+        assert got == expected, trial

@@ -8,7 +8,8 @@ import os
 
 from adpacer import schemas
 from adpacer.operators.restatement import counted_facts
-from adpacer.plans.restate import apply_deliveries, read_partitioned, restate
+from adpacer.plans.restate import DELIVERY_LOG, apply_deliveries, read_partitioned, restate
+from adpacer.sources.versioned import VersionedTable
 
 D = dt.date
 
@@ -64,9 +65,21 @@ def test_deliveries_in_any_arrival_order_end_like_the_batch(spark, scratch):
     rows = stats(spark, FIRST)
     expected = content(counted_facts(rows))
     path = os.path.join(scratch, "stream")
+    log = VersionedTable(spark, os.path.join(scratch, "log"), DELIVERY_LOG)
     newest_first = [[r for r in FIRST if r[2] == ld] for ld in (15, 13, 12, 11)]
     for part in newest_first:
-        apply_deliveries(spark, stats(spark, part), path)
+        apply_deliveries(spark, stats(spark, part), path, log)
     assert content(read_partitioned(spark, path, schemas.CAMPAIGN_STATS)) == expected
-    apply_deliveries(spark, stats(spark, newest_first[0]), path)
+    apply_deliveries(spark, stats(spark, newest_first[0]), path, log)
     assert content(read_partitioned(spark, path, schemas.CAMPAIGN_STATS)) == expected
+
+
+def test_delivery_log_keeps_only_the_window(spark, scratch):
+    path = os.path.join(scratch, "stream")
+    log = VersionedTable(spark, os.path.join(scratch, "log"), DELIVERY_LOG)
+    old = [("A", 1, 2, 1, "PC", 1)]
+    apply_deliveries(spark, stats(spark, old), path, log, keep_days=5)
+    apply_deliveries(spark, stats(spark, [("A", 20, 21, 1, "PC", 2)]), path, log, keep_days=5)
+    kept = sorted((r.source_suffix, r.segments_date) for r in log.read().collect())
+    assert kept == [("A", D(2001, 6, 20))]
+    assert len(read_partitioned(spark, path, schemas.CAMPAIGN_STATS).collect()) == 2
