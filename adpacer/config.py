@@ -41,6 +41,11 @@ class Config:
     # Largest row count a computed side table may have before a join
     # broadcasts it; bigger tables are joined by shuffling instead.
     broadcast_row_limit: int = 1_000_000
+    # Opt-in fixes.  ``exact_setting_match`` reads the automation flags by
+    # exact automation type instead of by substring; ``dedupe_shards`` counts
+    # an account's facts once when two manager shards deliver them.
+    exact_setting_match: bool = False
+    dedupe_shards: bool = False
     extra: dict = field(default_factory=dict, compare=False)
 
     @property

@@ -28,15 +28,21 @@ def latest_fx_rates(fx_rates: DataFrame) -> DataFrame:
     return latest.select("base_currency", "target_currency", "date", "rate")
 
 
-def latest_campaign_settings(settings: DataFrame) -> DataFrame:
-    """Current feature flag and asset-automation flags of each campaign."""
+def latest_campaign_settings(settings: DataFrame, exact: bool = False) -> DataFrame:
+    """Current feature flag and asset-automation flags of each campaign.
+
+    With ``exact`` the flags match the automation type exactly; by default
+    elements are matched as text, as the report has always read them.
+    """
     current = newest_snapshot(settings, ["campaign_id"])
     raw = F.col("campaign_asset_automation_settings")
+    url = automation.url_expansion_exact if exact else automation.url_expansion_enabled
+    text = automation.text_customization_exact if exact else automation.text_customization_enabled
     return current.select(
         "campaign_id",
         bool_text("campaign_ai_max_setting_enable_ai_max").alias("is_ai_max"),
-        automation.url_expansion_enabled(raw).alias("url_expansion_enabled"),
-        automation.text_customization_enabled(raw).alias("text_customization_enabled"),
+        url(raw).alias("url_expansion_enabled"),
+        text(raw).alias("text_customization_enabled"),
         "load_date",
     )
 

@@ -133,8 +133,8 @@ def auction_metrics(counted_metrics: DataFrame, targets: DataFrame, cfg: Config)
     return agg.join(targets.select("campaign_id", "target_cpa", "target_roas"), "campaign_id", "left")
 
 
-def rolling_metrics_deduped(stats: DataFrame, cfg: Config) -> DataFrame:
-    """30-day totals per campaign with each fact counted once.
+def deduped_facts(stats: DataFrame, cfg: Config) -> DataFrame:
+    """Statistics with each fact counted once across shards.
 
     An account reachable from two managers is delivered by both shards.
     For each account and day only its newest delivery across shards is used
@@ -142,15 +142,18 @@ def rolling_metrics_deduped(stats: DataFrame, cfg: Config) -> DataFrame:
     The choice is made on a small table of deliveries, then applied to the
     facts with a join, so no single task ever holds a whole account-day.
     """
-    d = F.col("segments_date")
-    facts = stats.where(in_trailing(d, cfg, cfg.long_window))
-    deliveries = facts.select("customer_id", "segments_date", "load_date", "source_suffix").distinct()
+    deliveries = stats.select("customer_id", "segments_date", "load_date", "source_suffix").distinct()
     chosen = latest_per_key(deliveries, ["customer_id", "segments_date"],
                             [F.col("load_date").desc(), F.col("source_suffix").asc()])
     chosen = bounded_broadcast(chosen, cfg.broadcast_row_limit)
-    kept = facts.join(chosen, ["customer_id", "segments_date", "load_date", "source_suffix"], "left_semi")
+    kept = stats.join(chosen, ["customer_id", "segments_date", "load_date", "source_suffix"], "left_semi")
     key = ["customer_id", "campaign_id", "segments_date", "segments_device", "segments_ad_network_type"]
-    once = kept.dropDuplicates(key)
+    return kept.dropDuplicates(key)
+
+
+def rolling_metrics_deduped(stats: DataFrame, cfg: Config) -> DataFrame:
+    """30-day totals per campaign with each fact counted once (``deduped_facts``)."""
+    once = deduped_facts(stats.where(in_trailing(F.col("segments_date"), cfg, cfg.long_window)), cfg)
     return once.groupBy("customer_id", "campaign_id").agg(
         micros(F.sum("metrics_cost_micros")).alias("cost_30d"),
         F.sum("metrics_conversions").alias("conversions_30d"),

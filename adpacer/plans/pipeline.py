@@ -11,6 +11,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from adpacer.config import Config
 from adpacer.operators import dimensions as dim
@@ -30,7 +31,10 @@ class DailyTables:
     # Restated facts -----------------------------------------------------
     @cached_property
     def counted_stats(self) -> DataFrame:
-        return counted_facts(self.tables["campaign_stats"], self.cfg.broadcast_row_limit)
+        stats = self.tables["campaign_stats"]
+        if self.cfg.dedupe_shards:
+            return met.deduped_facts(stats.where(met.in_horizon(F.col("segments_date"), self.cfg)), self.cfg)
+        return counted_facts(stats, self.cfg.broadcast_row_limit)
 
     @cached_property
     def counted_metrics(self) -> DataFrame:
@@ -47,7 +51,7 @@ class DailyTables:
 
     @cached_property
     def latest_campaign_settings(self) -> DataFrame:
-        return dim.latest_campaign_settings(self.tables["campaign_settings"])
+        return dim.latest_campaign_settings(self.tables["campaign_settings"], self.cfg.exact_setting_match)
 
     @cached_property
     def latest_campaigns(self) -> DataFrame:

@@ -66,12 +66,19 @@ def target_adjustments(base: DataFrame, bidding: DataFrame, efficiency: DataFram
                     pick("cpa_multiplier", "roas_multiplier").alias("multiplier"))
 
 
-def account_rollup(base: DataFrame, rolling: DataFrame) -> DataFrame:
+def account_rollup(base: DataFrame, rolling: DataFrame, managers: list[str] | None = None,
+                   accounts: list[int] | None = None) -> DataFrame:
     """Per account: 30-day spend and top-ranked weekly uplift in the target currency.
 
     Spend counts each report campaign once; uplift sums only rank-1 rows;
     ``rows_without_rate`` counts report rows whose account has no usable rate.
+    ``managers`` and ``accounts`` optionally restrict the rollup to the
+    accounts of some manager shards or to some account ids.
     """
+    if managers is not None:
+        base = base.where(F.col("manager_id").isin(*managers))
+    if accounts is not None:
+        base = base.where(F.col("account_id").isin(*accounts))
     top = F.col("rank") == 1
     per_account = base.groupBy("account_id").agg(
         F.first("rate", ignorenulls=True).alias("rate"),

@@ -14,6 +14,7 @@ from adpacer.config import Config
 from adpacer.plans.pipeline import DailyTables
 from adpacer.plans.report import recommendation_report
 from adpacer.sources.tables import Tables
+from conftest import data_root
 
 D = dt.date
 AS_OF = D(2001, 7, 1)
@@ -139,3 +140,24 @@ def test_recommendation_scan_prunes_loads_and_columns(spark, example, tmp_path):
     assert "PartitionFilters: [isnotnull(load_date" in plan
     assert "recommendation_impact" not in plan.split("ReadSchema:")[1].split("\n")[0]
     assert df.count() == 1
+
+
+def test_opt_in_fixes_change_only_their_columns(spark):
+    from adpacer.operators.metrics import rolling_metrics_deduped
+
+    root = data_root("sf0.01")
+    base = DailyTables(Tables(spark, root), Config(as_of=D(2026, 7, 1)))
+    fixed = DailyTables(Tables(spark, root), Config(as_of=D(2026, 7, 1), dedupe_shards=True, exact_setting_match=True))
+    cols = ["customer_id", "campaign_id", "cost_30d", "conversions_30d", "value_30d", "impressions_30d"]
+    deduped = {(r[0], r[1]): r[2:] for r in
+               rolling_metrics_deduped(Tables(spark, root)["campaign_stats"], fixed.cfg).select(*cols).collect()}
+    rolled = {(r[0], r[1]): r[2:] for r in fixed.rolling_metrics.select(*cols).collect()}
+    assert deduped and set(deduped) <= set(rolled)
+    for key, values in deduped.items():
+        assert [v or 0 for v in rolled[key]] == pytest.approx([v or 0 for v in values]), key
+    flags_exact = fixed.latest_campaign_settings.select("campaign_id", "url_expansion_enabled",
+                                                        "text_customization_enabled")
+    from adpacer.operators.dimensions import automation_flags_exact
+
+    assert flags_exact.exceptAll(automation_flags_exact(Tables(spark, root)["campaign_settings"])).count() == 0
+    assert base.report_rows.count() == fixed.report_rows.count()
