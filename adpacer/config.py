@@ -50,10 +50,12 @@ class Config:
 
     @property
     def run_timestamp(self) -> dt.datetime:
-        """The report's run stamp: 05:00 UTC on the run day unless given."""
-        if self.run_ts is not None:
-            return self.run_ts
-        return dt.datetime.combine(self.as_of, dt.time(5, 0))
+        """The report's run stamp as a UTC instant: 05:00 UTC on the run day unless given.
+
+        A naive ``run_ts`` is read as UTC.
+        """
+        ts = self.run_ts if self.run_ts is not None else dt.datetime.combine(self.as_of, dt.time(5, 0))
+        return ts if ts.tzinfo is not None else ts.replace(tzinfo=dt.timezone.utc)
 
     @property
     def custom_weeks(self) -> float:
