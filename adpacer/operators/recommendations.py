@@ -220,7 +220,9 @@ def stale_recommendations(recs: DataFrame, current: DataFrame) -> DataFrame:
 
     ``last_seen`` is the newest load of the recommendation anywhere;
     ``shard_last`` the newest load of any shard that ever held it.  Both
-    come from small aggregates (per name, per shard) joined back.
+    come from small aggregates (per name, per shard) joined back; the
+    per-shard one has a row per configured manager shard, so it is
+    broadcast.
     """
     seen = recs.groupBy(F.col(REC_ID).alias("recommendation_id")).agg(F.max("load_date").alias("last_seen"))
     shard_newest = recs.groupBy("source_suffix").agg(F.max("load_date").alias("_shard_newest"))
