@@ -23,7 +23,6 @@ from adpacer.operators import fx
 from adpacer.operators import metrics as met
 from adpacer.operators import recommendations as rec
 from adpacer.operators import strategies as strat
-from adpacer.operators.restatement import counted_facts
 from adpacer.plans import fx_refresh as fxr
 from adpacer.plans import measures as ms
 from adpacer.plans import readiness

@@ -6,7 +6,6 @@ import datetime as dt
 import json
 import os
 
-from pyspark.sql import functions as F
 
 from adpacer import schemas
 from adpacer.config import Config
