@@ -1,20 +1,13 @@
-"""Shared fixtures: a local Spark session, test-data folders and DuckDB views."""
+"""Shared fixtures: a local Spark session and a fresh scratch folder."""
 
 from __future__ import annotations
 
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-from adpacer import schemas
-
-
-def data_root(scale: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -35,14 +28,3 @@ def spark():
 @pytest.fixture
 def scratch():
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
-
-
-def duck_for(root: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with each input table of ``root`` as a view."""
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in schemas.TABLES:
-        path = os.path.join(root, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con

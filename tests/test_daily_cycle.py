@@ -16,7 +16,7 @@ from adpacer.plans.pipeline import DailyTables
 from adpacer.plans.report import recommendation_report
 from adpacer.sources.tables import Tables
 from adpacer.sources.versioned import VersionedTable
-from conftest import data_root
+from helpers import data_root
 from frames import assert_same_rows, spark_frame
 
 CFG = Config(as_of=dt.date(2026, 7, 1))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from adpacer.config import Config
 from adpacer.plans.pipeline import DailyTables
 from adpacer.sources.tables import Tables
-from conftest import data_root
+from helpers import data_root
 from frames import assert_same_rows, spark_frame
 
 AS_OF = dt.date(2026, 7, 1)

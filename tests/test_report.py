@@ -14,7 +14,7 @@ from adpacer.config import Config
 from adpacer.plans.pipeline import DailyTables
 from adpacer.plans.report import recommendation_report
 from adpacer.sources.tables import Tables
-from conftest import data_root
+from helpers import data_root
 
 D = dt.date
 AS_OF = D(2001, 7, 1)

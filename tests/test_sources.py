@@ -9,7 +9,7 @@ from adpacer import jobs, schemas
 from adpacer.sources.fetches import read_fetch_files
 from adpacer.sources.tables import Tables, scan_load_window
 from adpacer.operators import fx
-from conftest import data_root
+from helpers import data_root
 
 D = dt.date
 
