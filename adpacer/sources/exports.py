@@ -93,6 +93,33 @@ def flatten_report(raw: DataFrame, fields: Sequence[str], keep: Sequence[str] =
     return raw.select(*cols, *extra)
 
 
+def export_schema(family: str) -> T.StructType:
+    """The nested record schema of a family's export, from its field paths.
+
+    Leaf types are the family's declared column types, so landed exports are
+    read without inference.  A message-valued field declared as text is
+    read as its JSON text.
+    """
+    from adpacer import schemas
+
+    flat = schemas.TABLES[family]
+    tree: dict = {}
+    for path in REPORT_FIELDS[family]:
+        node = tree
+        parts = path.split(".")
+        for part in parts[:-1]:
+            node = node.setdefault(part, {})
+        node[parts[-1]] = flat[flat_name(path)].dataType
+
+    def build(node: dict) -> T.StructType:
+        return T.StructType([T.StructField(k, build(v) if isinstance(v, dict) else v) for k, v in node.items()])
+
+    nested = build(tree)
+    for extra in ("source_suffix", "load_date"):
+        nested = nested.add(flat[extra])
+    return nested
+
+
 def read_export(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Landed JSON-lines exports; with a schema nothing is inferred."""
     reader = spark.read if schema is None else spark.read.schema(schema)

@@ -47,3 +47,31 @@ def test_landed_fetch_files(spark, scratch):
     assert batches.schema == schemas.FX_BATCHES
     got = sorted(tuple(r) for r in fx.fx_quote_rows(batches).collect())
     assert got == [(17, 0, "2001-06-29", "GBP", 0.8, "EUR"), (17, 1, "2001-06-29", "JPY", 120.5, "EUR")]
+
+
+def test_every_family_round_trips_through_its_export_shape(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from adpacer.sources.exports import REPORT_FIELDS, export_schema, flatten_report, read_export
+
+    raw = Tables(spark, data_root("sf0.001"))
+    for family, fields in REPORT_FIELDS.items():
+        flat = raw[family]
+        tree: dict = {}
+        for path in fields:
+            node = tree
+            parts = path.split(".")
+            for part in parts[:-1]:
+                node = node.setdefault(part, {})
+            node[parts[-1]] = F.col(path.replace(".", "_"))
+
+        def build(node):
+            return F.struct(*[(build(v) if isinstance(v, dict) else v).alias(k) for k, v in node.items()])
+
+        nested = flat.select(*[(build(v) if isinstance(v, dict) else v).alias(k) for k, v in tree.items()],
+                             "source_suffix", "load_date")
+        path = os.path.join(scratch, family)
+        nested.write.json(path)
+        back = flatten_report(read_export(spark, path, export_schema(family)), fields, schema=schemas.TABLES[family])
+        assert back.columns == flat.columns, family
+        assert back.exceptAll(flat).count() == 0 and flat.exceptAll(back).count() == 0, family
