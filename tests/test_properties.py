@@ -62,3 +62,34 @@ def test_identity_rates_leave_amounts_unchanged(spark):
         if r.currency_code is not None:
             assert r.rate == 1.0
             assert (r.current_budget_eur, r.new_budget_eur) == (r.current_budget, r.new_budget)
+
+
+@pytest.fixture
+def no_auto_broadcast(spark):
+    keys = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    old = {k: spark.conf.get(k, None) for k in keys}
+    for k in keys:
+        spark.conf.set(k, "-1")
+    yield
+    for k, v in old.items():
+        if v is None:
+            spark.conf.unset(k)
+        else:
+            spark.conf.set(k, v)
+
+
+def test_shuffle_fallback_gives_the_same_results(spark, no_auto_broadcast):
+    """With a zero bound (and Spark's own thresholds off) checked joins shuffle."""
+    from adpacer.plans.report import recommendation_report
+
+    root = data_root("sf0.01")
+    broadcast = DailyTables(Tables(spark, root), Config(as_of=AS_OF))
+    expected = {n: spark_frame(getattr(broadcast, n)) for n in
+                ("rolling_metrics", "auction_metrics", "report_rows", "campaign_efficiency")}
+    expected["report"] = spark_frame(recommendation_report(broadcast))
+    shuffled = DailyTables(Tables(spark, root), Config(as_of=AS_OF, broadcast_row_limit=0))
+    plan = shuffled.rolling_metrics._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastExchange" not in plan and "SortMergeJoin" in plan
+    for name in ("rolling_metrics", "auction_metrics", "report_rows", "campaign_efficiency"):
+        assert_same_rows(spark_frame(getattr(shuffled, name)), expected[name], name)
+    assert_same_rows(spark_frame(recommendation_report(shuffled)), expected["report"], "report")
