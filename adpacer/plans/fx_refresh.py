@@ -23,15 +23,17 @@ def fetch_source(quotes: DataFrame) -> DataFrame:
     return fx.fx_merge_source(fx.fx_batch_quotes(fx.fx_quote_rows(quotes)))
 
 
-def fetch_info(spark: SparkSession, batches: DataFrame) -> list[tuple[int, dt.date, str, int]]:
+def fetch_info(spark: SparkSession, batches: DataFrame,
+               source: DataFrame | None = None) -> list[tuple[int, dt.date, str, int]]:
     """(batch id, UTC day fetched, requested currency, source rows) per fetch.
 
     One small row per fetch, in batch order; the fetch bodies stay on the
-    executors.
+    executors.  ``source`` is ``fetch_source(batches)`` when already built.
     """
     tz = spark.conf.get("spark.sql.session.timeZone")
     meta = batches.select("batch_id", fx.utc_day("fetched_at", tz).alias("as_of"), "base_currency")
-    sizes = fetch_source(batches).groupBy("batch_id").agg(F.count("*").alias("n"))
+    source = source if source is not None else fetch_source(batches)
+    sizes = source.groupBy("batch_id").agg(F.count("*").alias("n"))
     rows = meta.join(sizes, "batch_id", "left").orderBy("batch_id").collect()
     return [(r["batch_id"], r["as_of"], r["base_currency"], r["n"] or 0) for r in rows]
 
@@ -56,12 +58,12 @@ def apply_fetches(store: VersionedTable, seed: DataFrame | None, batches: DataFr
     else:
         version, applied = head
         current = store.read(version)
-    info = [f for f in fetch_info(spark, batches) if applied is None or f[0] > applied]
+    source = fetch_source(batches).persist()
+    info = [f for f in fetch_info(spark, batches, source) if applied is None or f[0] > applied]
     last_id = info[-1][0] if info else applied
     effective = [f for f in info if f[2] == cfg.target_currency and f[3] > 0]
     keep = dt.timedelta(days=cfg.fx_keep_days)
     cutoffs = [f[1] - keep for f in effective]
-    source = fetch_source(batches).persist()
     if effective and all(a <= b for a, b in zip(cutoffs, cutoffs[1:])):
         meta = spark.createDataFrame(
             [(i + 1, f[0], cutoffs[i], cutoffs[i - 1] if i else None) for i, f in enumerate(effective)],
