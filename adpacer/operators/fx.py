@@ -18,11 +18,11 @@ from adpacer.config import Config
 from adpacer.functions.columns import numeric_text
 from adpacer.operators.latest import latest_per_key
 
-QUOTE_ELEMENTS = T.ArrayType(T.StructType([
+QUOTE_FIELDS = T.StructType([
     T.StructField("date", T.StringType()),
     T.StructField("quote", T.StringType()),
     T.StructField("rate", T.StringType()),
-]))
+])
 ISO_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 RATE_COLUMNS = ["date", "base_currency", "target_currency", "rate"]
 MERGE_KEY = ["date", "base_currency"]
@@ -31,13 +31,15 @@ MERGE_KEY = ["date", "base_currency"]
 def fx_quote_rows(batches: DataFrame) -> DataFrame:
     """One row per element of each fetch's JSON array, in arrival order.
 
-    An unparsable or non-array body gives no rows.  ``rate`` is the number
+    An unparsable or non-array body gives no rows; an element that is not
+    an object gives a row of NULLs.  ``rate`` is the number
     or numeric text, NULL otherwise.  ``target_currency`` is the currency
     the fetch was requested for.
     """
     parsed = batches.select("batch_id", F.col("base_currency").alias("target_currency"),
-                            F.from_json("body", QUOTE_ELEMENTS).alias("_elements"))
-    rows = parsed.select("batch_id", "target_currency", F.posexplode("_elements").alias("position", "_e"))
+                            F.from_json("body", T.ArrayType(T.StringType())).alias("_elements"))
+    rows = parsed.select("batch_id", "target_currency", F.posexplode("_elements").alias("position", "_text"))
+    rows = rows.withColumn("_e", F.from_json("_text", QUOTE_FIELDS))
     return rows.select(
         "batch_id", F.col("position").cast("long").alias("position"),
         F.col("_e.date").alias("date"), F.col("_e.quote").alias("quote"),

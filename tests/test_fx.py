@@ -188,3 +188,10 @@ def test_one_pass_fold_equals_sequential_fold_on_random_fetches(spark, scratch):
         expected = brute_force(initial_rows, [(b, d, c, [e for e in els if not (isinstance(e.get("rate"), str)
                                                and e["rate"] == "n/a")]) for b, d, c, els in fetches])
         assert got == expected, trial
+
+
+def test_non_object_element_keeps_its_neighbours(spark):
+    body = '[{"date": "2001-06-29", "quote": "GBP", "rate": 0.8}, 17, "text", {"date": "2001-06-29", "quote": "USD", "rate": 1.1}]'
+    got = [tuple(r) for r in fx.fx_quote_rows(batch(spark, [(1, AS_OF, "EUR", body)])).orderBy("position").collect()]
+    assert got == [(1, 0, "2001-06-29", "GBP", 0.8, "EUR"), (1, 1, None, None, None, "EUR"),
+                   (1, 2, None, None, None, "EUR"), (1, 3, "2001-06-29", "USD", 1.1, "EUR")]
