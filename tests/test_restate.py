@@ -83,3 +83,29 @@ def test_delivery_log_keeps_only_the_window(spark, scratch):
     kept = sorted((r.source_suffix, r.segments_date) for r in log.read().collect())
     assert kept == [("A", D(2001, 6, 20))]
     assert len(read_partitioned(spark, path, schemas.CAMPAIGN_STATS).collect()) == 2
+
+
+def test_restatement_stream_survives_a_restart(spark, scratch):
+    from adpacer.streaming.stats_stream import read_delivery_stream, start_restatement_stream
+
+    landing, out, checkpoint = (os.path.join(scratch, p) for p in ("landing", "out", "checkpoint"))
+    by_load = {}
+    for r in FIRST:
+        by_load.setdefault(r[2], []).append(r)
+    loads = sorted(by_load)
+    for ld in loads[:2]:
+        stats(spark, by_load[ld]).coalesce(1).write.mode("append").parquet(landing)
+
+    def run():
+        stream = read_delivery_stream(spark, landing, schemas.CAMPAIGN_STATS)
+        start_restatement_stream(spark, stream, out, checkpoint).awaitTermination()
+
+    run()
+    first = content(read_partitioned(spark, out, schemas.CAMPAIGN_STATS))
+    assert first == content(counted_facts(stats(spark, by_load[loads[0]] + by_load[loads[1]])))
+    run()
+    assert content(read_partitioned(spark, out, schemas.CAMPAIGN_STATS)) == first
+    for ld in loads[2:]:
+        stats(spark, by_load[ld]).coalesce(1).write.mode("append").parquet(landing)
+    run()
+    assert content(read_partitioned(spark, out, schemas.CAMPAIGN_STATS)) == content(counted_facts(stats(spark, FIRST)))
