@@ -93,3 +93,18 @@ def test_shuffle_fallback_gives_the_same_results(spark, no_auto_broadcast):
     for name in ("rolling_metrics", "auction_metrics", "report_rows", "campaign_efficiency"):
         assert_same_rows(spark_frame(getattr(shuffled, name)), expected[name], name)
     assert_same_rows(spark_frame(recommendation_report(shuffled)), expected["report"], "report")
+
+
+def test_rollup_filters_select_managers_and_accounts(spark):
+    from adpacer.plans.reports import account_rollup
+
+    t = daily(spark)
+    full = {r.account_id: r for r in account_rollup(t.report_base, t.rolling_metrics).collect()}
+    managers = {r.manager_id for r in t.report_base.select("manager_id").distinct().collect()}
+    one = sorted(m for m in managers if m is not None)[0]
+    by_manager = account_rollup(t.report_base, t.rolling_metrics, managers=[one]).collect()
+    members = {r.account_id for r in t.report_base.where(F.col("manager_id") == one).select("account_id").collect()}
+    assert {r.account_id for r in by_manager} == members
+    assert all(r == full[r.account_id] for r in by_manager)
+    some = sorted(full)[:3]
+    assert sorted(r.account_id for r in account_rollup(t.report_base, t.rolling_metrics, accounts=some).collect()) == some
