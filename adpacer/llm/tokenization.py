@@ -56,6 +56,11 @@ class WordEncoder:
             at[missing] = [self.place[pieces[i]] for i in missing.tolist()]
         return at
 
+    def count(self, pieces: list[bytes]) -> int:
+        """The number of ids of all pieces."""
+        at = self.lookup(pieces)
+        return int(self.lengths[at].sum())
+
     def ids(self, pieces: list[bytes]) -> np.ndarray:
         """The ids of all pieces, one after the other."""
         at = self.lookup(pieces)
