@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adpacer.functions.columns import col_
+from adpacer.functions.payloads import STRICT_JSON, json_elements
 
 # Automation types that drive the two report flags, and the opted-in status.
 URL_EXPANSION = "FINAL_URL_EXPANSION_TEXT_ASSET_AUTOMATION"
@@ -14,15 +15,15 @@ TEXT_CUSTOMIZATION = "TEXT_ASSET_AUTOMATION"
 OPTED_IN = "OPTED_IN"
 
 _ELEMENTS = T.ArrayType(T.StringType())
-_OBJECTS = T.ArrayType(T.StructType([
+_OBJECT = T.StructType([
     T.StructField("assetAutomationType", T.StringType()),
     T.StructField("assetAutomationStatus", T.StringType()),
-]))
+])
 
 
 def _elements(settings: Column) -> Column:
     """Array items as JSON text, in order; nothing for NULL or bad text."""
-    return F.coalesce(F.from_json(settings, _ELEMENTS), F.array().cast(_ELEMENTS))
+    return F.coalesce(json_elements(settings), F.array().cast(_ELEMENTS))
 
 
 def _first_containing(settings: Column, marker: str) -> Column:
@@ -51,7 +52,7 @@ def text_customization_enabled(settings: Column | str) -> Column:
 
 
 def _first_of_type(settings: Column, kind: str) -> Column:
-    objects = F.coalesce(F.from_json(settings, _OBJECTS), F.array().cast(_OBJECTS))
+    objects = F.transform(_elements(settings), lambda e: F.from_json(e, _OBJECT, STRICT_JSON))
     return F.get(F.filter(objects, lambda e: e["assetAutomationType"] == kind), 0)
 
 

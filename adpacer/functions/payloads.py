@@ -41,9 +41,29 @@ MOVE_SCHEMA = T.StructType([
 TARGET_SCHEMA = T.StructType([T.StructField("recommendedTargetMultiplier", T.StringType())])
 
 
+STRICT_JSON = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+_TEXTS = T.ArrayType(T.StringType())
+
+
+def json_value(c: Column | str) -> Column:
+    """JSON text that holds exactly one value, else NULL.
+
+    The parser stops after the first value it can read, so the text is read
+    as the only element of an array: anything after the value then shows.
+    """
+    elements = F.from_json(F.concat(F.lit("["), col_(c), F.lit("]")), _TEXTS, STRICT_JSON)
+    return F.when(F.size(elements) == 1, F.get(elements, 0))
+
+
+def json_elements(c: Column | str) -> Column:
+    """The items of a JSON array as text; NULL for NULL, other values and malformed text."""
+    value = json_value(c)
+    return F.when(F.ltrim(col_(c)).startswith("["), F.from_json(value, _TEXTS, STRICT_JSON))
+
+
 def parse_json(c: Column | str, schema: T.StructType) -> Column:
     """Parse JSON text; malformed or NULL text gives a NULL struct."""
-    return F.from_json(col_(c), schema, {"mode": "PERMISSIVE"})
+    return F.from_json(json_value(c), schema, STRICT_JSON)
 
 
 def impact_columns(impact: Column | str) -> list[Column]:

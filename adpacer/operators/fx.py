@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from adpacer.config import Config
 from adpacer.functions.columns import numeric_text
+from adpacer.functions.payloads import STRICT_JSON, json_elements
 from adpacer.operators.latest import latest_per_key
 
 QUOTE_FIELDS = T.StructType([
@@ -37,9 +38,9 @@ def fx_quote_rows(batches: DataFrame) -> DataFrame:
     the fetch was requested for.
     """
     parsed = batches.select("batch_id", F.col("base_currency").alias("target_currency"),
-                            F.from_json("body", T.ArrayType(T.StringType())).alias("_elements"))
+                            json_elements("body").alias("_elements"))
     rows = parsed.select("batch_id", "target_currency", F.posexplode("_elements").alias("position", "_text"))
-    rows = rows.withColumn("_e", F.from_json("_text", QUOTE_FIELDS))
+    rows = rows.withColumn("_e", F.from_json("_text", QUOTE_FIELDS, STRICT_JSON))
     return rows.select(
         "batch_id", F.col("position").cast("long").alias("position"),
         F.col("_e.date").alias("date"), F.col("_e.quote").alias("quote"),
@@ -149,8 +150,8 @@ def fx_merge_many(current: DataFrame, sources: DataFrame, fetches: DataFrame, n:
         F.count(F.when(F.col("cutoff") > F.col("date"), F.lit(1))).alias("carried_past_cutoff"),
     )
     # First fetch whose cutoff is past each date: dates in [prev_cutoff, cutoff)
-    # of fetch i map to i; earlier dates to 1; later dates to n + 1.
-    first_purge = f.where(F.col("prev_cutoff").isNotNull()).select(
+    # of fetch i map to i (none for a further fetch on one day); earlier dates to 1; later dates to n + 1.
+    first_purge = f.where(F.col("prev_cutoff") < F.col("cutoff")).select(
         F.explode(F.sequence("prev_cutoff", F.date_sub("cutoff", 1))).alias("date"), "fetch_index")
     t = current.select(*[F.col(c).alias(f"t_{c}") for c in RATE_COLUMNS])
     j = per_key.join(t, (per_key["date"] == t["t_date"]) & (per_key["base_currency"] == t["t_base_currency"]), "full")

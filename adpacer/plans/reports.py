@@ -67,16 +67,21 @@ def target_adjustments(base: DataFrame, bidding: DataFrame, efficiency: DataFram
 
 
 def account_rollup(base: DataFrame, rolling: DataFrame, managers: list[str] | None = None,
-                   accounts: list[int] | None = None) -> DataFrame:
+                   accounts: list[int] | None = None, shards: DataFrame | None = None) -> DataFrame:
     """Per account: 30-day spend and top-ranked weekly uplift in the target currency.
 
     Spend counts each report campaign once; uplift sums only rank-1 rows;
     ``rows_without_rate`` counts report rows whose account has no usable rate.
     ``managers`` and ``accounts`` optionally restrict the rollup to the
-    accounts of some manager shards or to some account ids.
+    accounts of some manager shards or to some account ids.  An account may
+    belong to several managers, so ``managers`` needs the accounts table as
+    ``shards``.
     """
     if managers is not None:
-        base = base.where(F.col("manager_id").isin(*managers))
+        if shards is None:
+            raise ValueError("filtering by manager needs the accounts table as shards")
+        members = shards.where(F.col("source_suffix").isin(*managers)).select(F.col("customer_id").alias("account_id"))
+        base = base.join(members, "account_id", "left_semi")
     if accounts is not None:
         base = base.where(F.col("account_id").isin(*accounts))
     top = F.col("rank") == 1

@@ -1,7 +1,8 @@
 """A table stored as complete versions, for single-writer atomic replacement.
 
-Each state is written in full to a new version folder; only after the write
-succeeds is a commit row appended to the table's commit log.  Readers take
+Each state is written in full to a new folder; only after the write succeeds
+is a commit row naming that folder appended to the table's commit log, so a
+failed attempt leaves nothing in the way of the next.  Readers take
 the newest committed version, so a failed write is never visible and a
 reader never sees a half-written state.  The log also records which input
 batch produced each version, which makes replays detectable.
@@ -10,6 +11,7 @@ batch produced each version, which makes replays detectable.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +23,7 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
     T.StructField("batch_id", T.LongType()),
     T.StructField("committed_at", T.TimestampType()),
+    T.StructField("folder", T.StringType()),
 ])
 
 
@@ -34,9 +37,6 @@ class VersionedTable:
     def _log(self) -> str:
         return f"{self.location}/commits"
 
-    def _version_path(self, version: int) -> str:
-        return f"{self.location}/v{version:08d}"
-
     def commits(self) -> DataFrame | None:
         return try_read(self.spark, self._log, COMMIT_SCHEMA)
 
@@ -50,12 +50,13 @@ class VersionedTable:
 
     def read(self, version: int | None = None) -> DataFrame | None:
         """The newest committed state, or the given committed version."""
-        if version is None:
-            head = self.head()
-            if head is None:
-                return None
-            version = head[0]
-        return self.spark.read.schema(self.schema).parquet(self._version_path(version))
+        log = self.commits()
+        if log is None:
+            return None
+        if version is not None:
+            log = log.where(F.col("version") == version)
+        row = log.orderBy(F.col("version").desc()).select("folder").first()
+        return None if row is None else self.spark.read.schema(self.schema).parquet(f"{self.location}/{row['folder']}")
 
     def write(self, df: DataFrame, batch_id: int | None = None, after: int | None = None) -> int:
         """Write ``df`` as the next version and commit it; returns the version.
@@ -67,8 +68,9 @@ class VersionedTable:
             head = self.head()
             after = 0 if head is None else head[0]
         version = after + 1
-        df.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(self._version_path(version))
+        folder = f"v{version:08d}-{uuid.uuid4().hex[:12]}"
+        df.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(f"{self.location}/{folder}")
         commit = self.spark.createDataFrame(
-            [(version, batch_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], COMMIT_SCHEMA)
+            [(version, batch_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), folder)], COMMIT_SCHEMA)
         commit.coalesce(1).write.mode("append").parquet(self._log)
         return version

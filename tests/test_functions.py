@@ -102,3 +102,19 @@ def test_segments_and_ratio(spark):
     assert one_col(spark, paths, lambda c: segment(c, 3)) == ["42", "", None, None, "0042", "x1"]
     df = spark.createDataFrame([(1.0, 0.0), (1.0, None), (3.0, 2.0)], "a double, b double")
     assert [r[0] for r in df.select(ratio("a", "b")).collect()] == [None, None, 1.5]
+
+
+def test_json_text_holds_exactly_one_value(spark):
+    """Trailing text, single quotes and, for arrays, lone objects count as unparsable."""
+    from adpacer.functions.payloads import TARGET_SCHEMA, json_elements, parse_json
+
+    good = '{"recommendedTargetMultiplier": "1.5"}'
+    texts = [good, f" {good} ", f"{good} x", f"{good}, {good}", good.replace('"', "'"), f"[{good}]", "[]", "[1, 2", None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    rows = df.select(parse_json("t", TARGET_SCHEMA)["recommendedTargetMultiplier"].alias("v"),
+                     F.size(json_elements("t")).alias("n"), automation.url_expansion_exact("t").alias("flag")).orderBy("i").collect()
+    assert [r.v for r in rows[:5]] == ["1.5", "1.5", None, None, None]
+    assert [r.n for r in rows] == [None, None, None, None, None, 1, 0, None, None]
+    lone = '{"assetAutomationType": "FINAL_URL_EXPANSION_TEXT_ASSET_AUTOMATION", "assetAutomationStatus": "OPTED_OUT"}'
+    flags = spark.createDataFrame([(lone,), (f"[{lone}]",)], "t string").select(automation.url_expansion_exact("t")).collect()
+    assert [r[0] for r in flags] == [True, False]

@@ -178,7 +178,7 @@ def test_one_pass_fold_equals_sequential_fold_on_random_fetches(spark, scratch):
         initial_rows = [(d, c, t, r) for (d, c), (t, r) in initial.items()]
         fetches, day = [], D(2001, 6, 1)
         for i in range(rng.randrange(1, 7)):
-            day = day + dt.timedelta(days=rng.randrange(0, 12))
+            day = day + dt.timedelta(days=rng.choice([0, 0, 0, 3, 11]))
             els = [q((day - dt.timedelta(days=rng.randrange(0, 40))).isoformat(), rng.choice(currencies),
                      rng.choice([0.7, 0.8, 0, None, "n/a", "1.5"])) for _ in range(rng.randrange(0, 6))]
             fetches.append((10 * trial + i, day, rng.choice(["EUR", "EUR", "EUR", "USD"]), els))

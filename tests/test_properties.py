@@ -100,11 +100,14 @@ def test_rollup_filters_select_managers_and_accounts(spark):
 
     t = daily(spark)
     full = {r.account_id: r for r in account_rollup(t.report_base, t.rolling_metrics).collect()}
-    managers = {r.manager_id for r in t.report_base.select("manager_id").distinct().collect()}
-    one = sorted(m for m in managers if m is not None)[0]
-    by_manager = account_rollup(t.report_base, t.rolling_metrics, managers=[one]).collect()
-    members = {r.account_id for r in t.report_base.where(F.col("manager_id") == one).select("account_id").collect()}
-    assert {r.account_id for r in by_manager} == members
+    shards = t.tables["accounts"]
+    members = {}
+    for r in shards.select("source_suffix", "customer_id").distinct().collect():
+        members.setdefault(r.source_suffix, set()).add(r.customer_id)
+    shared = next(a for m in members for n in members if m < n for a in members[m] & members[n] & set(full))
+    for one in [m for m in members if shared in members[m]]:
+        by_manager = account_rollup(t.report_base, t.rolling_metrics, managers=[one], shards=shards).collect()
+        assert {r.account_id for r in by_manager} == members[one] & set(full)
     assert all(r == full[r.account_id] for r in by_manager)
     some = sorted(full)[:3]
     assert sorted(r.account_id for r in account_rollup(t.report_base, t.rolling_metrics, accounts=some).collect()) == some

@@ -8,8 +8,7 @@ import os
 
 from adpacer import schemas
 from adpacer.operators.restatement import counted_facts
-from adpacer.plans.restate import DELIVERY_LOG, apply_deliveries, read_partitioned, restate
-from adpacer.sources.versioned import VersionedTable
+from adpacer.plans.restate import append_deliveries, read_effective, read_partitioned, restate
 
 D = dt.date
 
@@ -61,28 +60,25 @@ def test_restated_window_clears_days_now_empty(spark, scratch):
     assert got == [("A", D(2001, 6, 12), D(2001, 6, 21), 1, "PC", 8), ("B", D(2001, 6, 10), D(2001, 6, 12), 1, "MOBILE", 3)]
 
 
-def test_deliveries_in_any_arrival_order_end_like_the_batch(spark, scratch):
-    rows = stats(spark, FIRST)
-    expected = content(counted_facts(rows))
+def test_deliveries_in_any_order_split_and_replayed_end_like_the_batch(spark, scratch):
+    """A delivery split over micro-batches adds up; a replay changes nothing; an older day never wins, however late."""
+    expected = content(counted_facts(stats(spark, FIRST)))
     path = os.path.join(scratch, "stream")
-    log = VersionedTable(spark, os.path.join(scratch, "log"), DELIVERY_LOG)
     newest_first = [[r for r in FIRST if r[2] == ld] for ld in (15, 13, 12, 11)]
-    for part in newest_first:
-        apply_deliveries(spark, stats(spark, part), path, log)
-    assert content(read_partitioned(spark, path, schemas.CAMPAIGN_STATS)) == expected
-    apply_deliveries(spark, stats(spark, newest_first[0]), path, log)
-    assert content(read_partitioned(spark, path, schemas.CAMPAIGN_STATS)) == expected
+    parts = [part[half::2] for part in newest_first for half in (0, 1) if part[half::2]]
+    for number, part in enumerate(parts):
+        append_deliveries(stats(spark, part), path, number)
+    assert content(read_effective(spark, path, schemas.CAMPAIGN_STATS)) == expected
+    append_deliveries(stats(spark, parts[0]), path, 0)
+    assert content(read_effective(spark, path, schemas.CAMPAIGN_STATS)) == expected
 
 
-def test_delivery_log_keeps_only_the_window(spark, scratch):
-    path = os.path.join(scratch, "stream")
-    log = VersionedTable(spark, os.path.join(scratch, "log"), DELIVERY_LOG)
-    old = [("A", 1, 2, 1, "PC", 1)]
-    apply_deliveries(spark, stats(spark, old), path, log, keep_days=5)
-    apply_deliveries(spark, stats(spark, [("A", 20, 21, 1, "PC", 2)]), path, log, keep_days=5)
-    kept = sorted((r.source_suffix, r.segments_date) for r in log.read().collect())
-    assert kept == [("A", D(2001, 6, 20))]
-    assert len(read_partitioned(spark, path, schemas.CAMPAIGN_STATS).collect()) == 2
+def test_an_older_export_never_replaces_a_newer_one(spark, scratch):
+    path = os.path.join(scratch, "stats")
+    restate(spark, stats(spark, [("A'x", 1, 20, 1, "PC", 5)]), path)
+    restate(spark, stats(spark, [("A'x", 1, 2, 1, "PC", 9), ("A'x", 2, 3, 1, "PC", 7)]), path)
+    got = content(read_partitioned(spark, path, schemas.CAMPAIGN_STATS))
+    assert [(r[1].day, r[2].day) for r in got] == [(1, 20), (2, 3)]
 
 
 def test_restatement_stream_survives_a_restart(spark, scratch):
@@ -98,14 +94,14 @@ def test_restatement_stream_survives_a_restart(spark, scratch):
 
     def run():
         stream = read_delivery_stream(spark, landing, schemas.CAMPAIGN_STATS)
-        start_restatement_stream(spark, stream, out, checkpoint).awaitTermination()
+        start_restatement_stream(stream, out, checkpoint).awaitTermination()
 
     run()
-    first = content(read_partitioned(spark, out, schemas.CAMPAIGN_STATS))
+    first = content(read_effective(spark, out, schemas.CAMPAIGN_STATS))
     assert first == content(counted_facts(stats(spark, by_load[loads[0]] + by_load[loads[1]])))
     run()
-    assert content(read_partitioned(spark, out, schemas.CAMPAIGN_STATS)) == first
+    assert content(read_effective(spark, out, schemas.CAMPAIGN_STATS)) == first
     for ld in loads[2:]:
         stats(spark, by_load[ld]).coalesce(1).write.mode("append").parquet(landing)
     run()
-    assert content(read_partitioned(spark, out, schemas.CAMPAIGN_STATS)) == content(counted_facts(stats(spark, FIRST)))
+    assert content(read_effective(spark, out, schemas.CAMPAIGN_STATS)) == content(counted_facts(stats(spark, FIRST)))
