@@ -24,6 +24,11 @@ def tokenizer_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def _room(values: np.ndarray, size: int) -> np.ndarray:
+    """``values`` with space for ``size`` items; it doubles, so that growing costs little on average."""
+    return values if size <= len(values) else np.concatenate((values, np.zeros(max(size, len(values)), values.dtype)))
+
+
 class WordEncoder:
     """Encodes pieces of text through a cache; ids of all pieces lie in one flat array."""
 
@@ -36,8 +41,8 @@ class WordEncoder:
 
     def _clear(self) -> None:
         self.place: dict[bytes, int] = {}
-        self.starts, self.lengths = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        self.flat = np.zeros(0, np.uint32)
+        self.starts, self.lengths = np.zeros(1024, np.int64), np.zeros(1024, np.int64)
+        self.flat, self.used = np.zeros(4096, np.uint32), 0
 
     def lookup(self, pieces: list[bytes]) -> np.ndarray:
         """The place of each piece in ``starts`` and ``lengths``; valid until the next call."""
@@ -49,10 +54,14 @@ class WordEncoder:
             new = list({pieces[i]: None for i in missing.tolist()})
             ids = [e.ids for e in self.tokenizer.encode_batch_fast([p.decode() for p in new], add_special_tokens=False)]
             lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-            self.place.update(zip(new, range(len(self.starts), len(self.starts) + len(new)), strict=True))
-            self.starts = np.concatenate((self.starts, len(self.flat) + np.cumsum(lengths) - lengths))
-            self.lengths = np.concatenate((self.lengths, lengths))
-            self.flat = np.concatenate((self.flat, np.array([i for x in ids for i in x], np.uint32)))
+            first, end = len(self.place), len(self.place) + len(new)
+            self.place.update(zip(new, range(first, end), strict=True))
+            self.starts, self.lengths = _room(self.starts, end), _room(self.lengths, end)
+            self.starts[first:end], self.lengths[first:end] = self.used + np.cumsum(lengths) - lengths, lengths
+            total = self.used + int(lengths.sum())
+            self.flat = _room(self.flat, total)
+            self.flat[self.used:total] = [i for x in ids for i in x]
+            self.used = total
             at[missing] = [self.place[pieces[i]] for i in missing.tolist()]
         return at
 
