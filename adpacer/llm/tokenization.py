@@ -16,7 +16,7 @@ from itertools import repeat
 import numpy as np
 
 #: Distinct words remembered per Python worker; beyond that the cache starts afresh.
-CACHED_WORDS = 250_000
+CACHED_WORDS = 1_000_000
 
 
 def tokenizer_path(name: str) -> str:
@@ -84,9 +84,18 @@ def encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
+_LETTER_MARK = re.compile(rb"([A-Za-z])([.,;:])")
+
+
 def words(text: bytes) -> list[bytes]:
-    """Pieces for tokenizers that drop white space and never join text across it."""
-    return text.split()
+    """Pieces for tokenizers that fold case, drop white space and cut between letters and punctuation.
+
+    "Word," and "word" then share one remembered word.  Special tokens are
+    matched with their case, and a dot above an I changes how it folds, so a
+    text that may hold either keeps its case.
+    """
+    folded = text if b"<|" in text or b"\xcc\x87" in text else text.lower()
+    return _LETTER_MARK.sub(rb"\1 \2", folded).split()
 
 
 #: White space beyond space and control characters 9 to 13, in UTF-8.
