@@ -23,7 +23,7 @@ from adpacer.llm.personal_data import exact_spans, find_spans
 from adpacer.llm.quality import keep_good_documents, score_documents, train
 from adpacer.llm.repeated_passages import repeated_passages
 from adpacer.llm.token_counts import token_counts
-from adpacer.llm.tokenization import tokenizer_path
+from adpacer.llm.tokenization import encoder, spaced_words, tokenizer_path, words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, key string, row long, page int"
@@ -109,6 +109,19 @@ def test_token_counts_of_whole_and_chunked_texts(docs, empty):
     assert token_counts(empty, path).count() == 0
 
 
+@pytest.mark.parametrize(("name", "split"), [("word_bpe_49k.json", words), ("byte_bpe_50k.json", spaced_words)])
+def test_remembered_words_encode_as_the_whole_text(name, split):
+    """Made-up texts of characters that fold, compose, separate words or form special tokens."""
+    encode, rng = encoder(tokenizer_path(name)), random.Random(5)
+    parts = ["a", "B", "I", "K", "s", "T", "1", "'", "'s", "'LL", ".", ",", ";", "...", " ", " ", "\n", "\x0b", "\x1c", "\x85",
+             "\u0307", "\u0301", "\u0338", "\u0130", "\u03a3", "\u212a", "\u017f", "\u4e2d", "<", "<|", "|>", "<|endoftext|>",
+             "<|ENDOFTEXT|>"]
+    for _ in range(20_000):
+        text = "".join(rng.choices(parts, k=rng.randint(0, 12)))
+        whole = encode.tokenizer.encode(text, add_special_tokens=False).ids
+        assert encode.ids(split(text.encode())).tolist() == whole, text
+
+
 def test_packing_is_an_exact_round_trip(docs, empty):
     path = tokenizer_path("word_bpe_49k.json")
     whole = Tokenizer.from_file(path)
