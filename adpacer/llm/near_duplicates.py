@@ -134,22 +134,18 @@ def _links_between_sets(docs: DataFrame, classes: DataFrame, width: int, percent
     found = []
     labels = members.select("id", "size", F.col("id").alias("label")).distinct()
     for turn in range(HUB_ROUNDS):
-        apart = _apart(members, labels)
-        order = F.struct(F.xxhash64("id", F.lit(turn)).alias("order"), "id", "label", "size")
-        hubs = apart.where("label = main").groupBy("bucket").agg(F.min(order).alias("hub"))
-        pairs = (apart.join(hubs, "bucket").where("label <> hub.label")
-                 .select(F.col("hub.id").alias("key"), "id", "size", F.col("hub.size").alias("hub_size")).distinct())
+        pairs = written(_apart(members, labels, turn).where("label <> main").select(
+            F.col("hub.id").alias("key"), "id", "size", F.col("hub.size").alias("hub_size")).distinct(), "hub-pairs")
         queries = pairs.select("key", F.col("key").alias("id"), F.col("hub_size").alias("size")).distinct()
         found.append(written(_compare(_blocks(pairs, queries), sets, percent), "hub-links"))
         labels = written(_relabelled(labels, found[-1]), "labels")
-    apart = written(_apart(members, labels), "apart")
-    rest = apart.where("label <> main")
+    rest = written(_apart(members, labels, HUB_ROUNDS).where("label <> main").drop("hub"), "apart")
     queries = rest.select(F.col("main").alias("key"), "id", "size").distinct()
     targets = labels.select(F.col("label").alias("key"), "id", "size").join(
         queries.select("key").distinct(), "key", "left_semi")
     several = rest.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
     among = rest.join(several, "bucket").select(F.col("bucket").alias("key"), "id", "size")
-    tasks = _blocks(targets, queries).union(_blocks(among, among))
+    tasks = _blocks(targets.union(among), queries.union(among))
     found.append(written(_compare(tasks, sets, percent), "block-links"))
     edges = found[0]
     for more in found[1:]:
@@ -157,12 +153,16 @@ def _links_between_sets(docs: DataFrame, classes: DataFrame, width: int, percent
     return edges
 
 
-def _apart(members: DataFrame, labels: DataFrame) -> DataFrame:
-    """Members of buckets that still hold several groups, with the bucket's largest group as ``main``."""
+def _apart(members: DataFrame, labels: DataFrame, turn: int) -> DataFrame:
+    """Members of buckets that still hold several groups, with the bucket's largest group as ``main``.
+
+    ``hub`` is one member of that group, another one each ``turn``.
+    """
     labelled = members.join(labels.select("id", "label"), "id")
-    groups = labelled.groupBy("bucket", "label").agg(F.count("*").alias("n"))
-    mains = (groups.groupBy("bucket").agg(F.count("*").alias("groups"), F.max(F.struct("n", "label")).alias("top"))
-             .where("groups > 1").select("bucket", F.col("top.label").alias("main")))
+    order = F.struct(F.xxhash64("id", F.lit(turn)).alias("order"), "id", "size")
+    groups = labelled.groupBy("bucket", "label").agg(F.count("*").alias("n"), F.min(order).alias("hub"))
+    mains = (groups.groupBy("bucket").agg(F.count("*").alias("groups"), F.max(F.struct("n", "label", "hub")).alias("top"))
+             .where("groups > 1").select("bucket", F.col("top.label").alias("main"), F.col("top.hub").alias("hub")))
     return labelled.join(mains, "bucket")
 
 
@@ -182,15 +182,16 @@ def _relabelled(labels: DataFrame, links: DataFrame) -> DataFrame:
 
 def _blocks(targets: DataFrame, queries: DataFrame) -> DataFrame:
     """(task, query, id): each target of a key meets each of its queries in exactly one task of bounded size."""
-    parts = lambda rows, name: rows.groupBy("key").agg(
-        (F.lit(1) + F.floor(F.sum("size") / BLOCK_SHINGLES)).alias(name))
-    counts = parts(targets, "t").join(parts(queries, "q"), "key")
-    block = lambda n: F.pmod(F.xxhash64("id"), F.col(n))
-    spread = lambda rows, own, other, query: (
-        rows.join(counts, "key").withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)))
-        .select(F.xxhash64("key", *((block(own), "other") if not query else ("other", block(own)))).alias("task"),
-                F.lit(query).alias("query"), "id"))
-    return spread(targets, "t", "q", False).union(spread(queries, "q", "t", True))
+    rows = written(targets.select("key", "id", "size", F.lit(False).alias("query"))
+                   .union(queries.select("key", "id", "size", F.lit(True))), "comparisons")
+    is_query = F.col("query")
+    blocks = lambda side: F.lit(1) + F.floor(F.sum(F.when(side, F.col("size"))) / BLOCK_SHINGLES)
+    counts = rows.groupBy("key").agg(blocks(~is_query).alias("targets"), blocks(is_query).alias("queries"))
+    either = lambda query, target: F.when(is_query, F.col(query)).otherwise(F.col(target))
+    return (rows.join(counts.where("targets is not null and queries is not null"), "key")
+            .withColumn("own", F.pmod(F.xxhash64("id"), either("queries", "targets")))
+            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), either("targets", "queries") - 1)))
+            .select(F.xxhash64("key", either("other", "own"), either("own", "other")).alias("task"), "query", "id"))
 
 
 def _compare(tasks: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
