@@ -4,6 +4,9 @@ Every job takes ``(spark, root)``.  The run day comes from the session
 setting ``spark.adpacer.asOf`` (ISO date) when set; otherwise it is the UTC
 day of the newest exchange-rate fetch in ``fx_batches``, because the rate
 fetch is the first step of each daily run; otherwise today in UTC.
+``spark.adpacer.targetCurrency`` sets the reporting currency, and
+``spark.adpacer.customStart`` and ``spark.adpacer.customEnd`` the custom
+range, in days back from the run day.
 Jobs that write tables (the reporting table, restated facts, the rate
 table) write below the session's shared work folder and return the table
 read back.
@@ -12,6 +15,7 @@ read back.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +40,8 @@ from adpacer.sources.versioned import VersionedTable
 from adpacer.sources.workspace import run_dir
 
 AS_OF_CONF = "spark.adpacer.asOf"
+CURRENCY_CONF = "spark.adpacer.targetCurrency"
+CUSTOM_START_CONF, CUSTOM_END_CONF = "spark.adpacer.customStart", "spark.adpacer.customEnd"
 
 
 def run_day(spark: SparkSession, root: str) -> dt.date:
@@ -52,8 +58,19 @@ def run_day(spark: SparkSession, root: str) -> dt.date:
     return dt.datetime.now(dt.timezone.utc).date()
 
 
+def run_config(spark: SparkSession, root: str) -> Config:
+    """The run's parameters: the run day and what the session sets (see the module docstring)."""
+    cfg = Config(as_of=run_day(spark, root))
+    start = int(spark.conf.get(CUSTOM_START_CONF, str(cfg.custom_start)))
+    end = int(spark.conf.get(CUSTOM_END_CONF, str(cfg.custom_end)))
+    if start <= end:
+        raise ValueError(f"{CUSTOM_START_CONF} ({start}) must lie further back than {CUSTOM_END_CONF} ({end})")
+    return replace(cfg, target_currency=spark.conf.get(CURRENCY_CONF, cfg.target_currency),
+                   custom_start=start, custom_end=end)
+
+
 def daily(spark: SparkSession, root: str) -> DailyTables:
-    return DailyTables(Tables(spark, root), Config(as_of=run_day(spark, root)))
+    return DailyTables(Tables(spark, root), run_config(spark, root))
 
 
 # Dimensions ----------------------------------------------------------------
@@ -367,7 +384,7 @@ def fx_refresh(spark: SparkSession, root: str) -> DataFrame:
     seeded from ``fx_rates`` below ``root`` and written as a new version.
     """
     t = Tables(spark, root)
-    cfg = Config(as_of=run_day(spark, root))
+    cfg = run_config(spark, root)
     return fxr.refresh_newest(_rate_store(spark, "fx_refresh"), t.optional("fx_rates"), t["fx_batches"], cfg)
 
 
@@ -376,7 +393,7 @@ def fx_stream_refresh(spark: SparkSession, root: str) -> DataFrame:
     from adpacer.streaming.fx_stream import read_fetch_stream, start_fx_stream
 
     t = Tables(spark, root)
-    cfg = Config(as_of=run_day(spark, root))
+    cfg = run_config(spark, root)
     work = run_dir(spark, "fx_stream_refresh")
     store = VersionedTable(spark, f"{work}/fx_rates", schemas.FX_RATES)
     stream = read_fetch_stream(spark, root, "fx_batches.parquet")
@@ -416,4 +433,4 @@ def daily_cycle(spark: SparkSession, root: str) -> DataFrame:
     """The whole daily run; returns the written recommendation report."""
     from adpacer.plans.daily_cycle import run_daily_cycle
 
-    return run_daily_cycle(spark, root, run_dir(spark, "daily_cycle"), Config(as_of=run_day(spark, root)))
+    return run_daily_cycle(spark, root, run_dir(spark, "daily_cycle"), run_config(spark, root))
