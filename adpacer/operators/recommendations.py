@@ -162,11 +162,6 @@ def match_campaigns(recs: DataFrame, campaigns: DataFrame, accounts: DataFrame,
         "run_ts", F.lit(cfg.run_timestamp).cast("timestamp"))
 
 
-def report_rows(current: DataFrame, campaigns: DataFrame, accounts: DataFrame, cfg: Config) -> DataFrame:
-    """Identity columns of each report row (see ``match_campaigns``)."""
-    return match_campaigns(current.select(*BASE_COLUMNS), campaigns, accounts, cfg).select(*ROW_COLUMNS)
-
-
 def with_rank(rows: DataFrame) -> DataFrame:
     """Number each campaign's rows: known new budget first, newest, then type.
 
@@ -186,13 +181,6 @@ RANKING_COLUMNS = ["recommendation_id", "campaign_id", "recommendation_type", "r
                    "has_new_budget", "rank"]
 
 
-def recommendation_ranking(rows: DataFrame, budgets: DataFrame) -> DataFrame:
-    """Order within each campaign: known new budget first, newest, then type."""
-    joined = rows.select("recommendation_id", "campaign_id", "recommendation_type", "recommendation_date").join(
-        budgets.select("recommendation_id", "new_budget"), "recommendation_id", "left")
-    return with_rank(joined).select(*RANKING_COLUMNS)
-
-
 def unmatched_recommendations(eligible: DataFrame, rows: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Current eligible rows the report drops, with the reason.
 
@@ -220,17 +208,14 @@ def stale_recommendations(recs: DataFrame, current: DataFrame) -> DataFrame:
 
     ``last_seen`` is the newest load of the recommendation anywhere;
     ``shard_last`` the newest load of any shard that ever held it.  Both
-    come from small aggregates (per name, per shard) joined back; the
-    per-shard one has a row per configured manager shard, so it is
-    broadcast.
+    come from one aggregate per name and shard.
     """
-    seen = recs.groupBy(F.col(REC_ID).alias("recommendation_id")).agg(F.max("load_date").alias("last_seen"))
+    held = recs.groupBy(F.col(REC_ID).alias("recommendation_id"), "source_suffix").agg(F.max("load_date").alias("_last"))
     shard_newest = recs.groupBy("source_suffix").agg(F.max("load_date").alias("_shard_newest"))
-    holders = recs.select(F.col(REC_ID).alias("recommendation_id"), "source_suffix").distinct()
-    shard_last = (holders.join(F.broadcast(shard_newest), "source_suffix")
-                  .groupBy("recommendation_id").agg(F.max("_shard_newest").alias("shard_last")))
+    seen = (held.join(shard_newest, "source_suffix", "left").groupBy("recommendation_id")
+            .agg(F.max("_last").alias("last_seen"), F.max("_shard_newest").alias("shard_last")))
     cur = current.select("recommendation_id", "recommendation_type").dropDuplicates(["recommendation_id"])
-    out = cur.join(seen, "recommendation_id").join(shard_last, "recommendation_id")
+    out = cur.join(seen, "recommendation_id")
     return out.where(F.col("last_seen") < F.col("shard_last")).select(
         "recommendation_id", "recommendation_type", "last_seen", "shard_last",
         F.datediff("shard_last", "last_seen").cast("int").alias("days_stale"))
