@@ -7,7 +7,10 @@ seed's best predecessor.  Chains are then aligned on the words themselves,
 extended to where the texts part, and kept if long and similar enough.
 
 A seed links every document with its first one only, so a passage shared by
-n documents gives n - 1 links, not all pairs.
+n documents gives n - 1 links, not all pairs.  Parts of a passage may stand in
+other documents before, which then draw its seeds away.  So whole runs of the
+least passage length are joined with their first place too, wherever seeds do
+not rule out that a run is shared: the first document with a run has all of it.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adpacer.llm.corpus import BROADCAST_ROWS, read_table, written
@@ -72,6 +75,66 @@ def _numbered(seeds: np.ndarray) -> np.ndarray:
     return np.where(times == 0, seeds, mix64(seeds + times))
 
 
+def _spread(rows: np.ndarray, runs: np.ndarray, places: np.ndarray, width: int) -> np.ndarray:
+    """Indices of the runs to keep: of equal ones that overlap, as in repeated lines, about one per ``width`` words."""
+    order = np.lexsort((places, runs, rows))
+    row, run, place = rows[order], runs[order], places[order]
+    fresh = np.ones(len(order) + 1, bool)
+    fresh[1:-1] = (row[1:] != row[:-1]) | (run[1:] != run[:-1]) | (np.diff(place) >= width)
+    part = (place - place[fresh[:-1]][np.cumsum(fresh[:-1]) - 1]) // width
+    return order[fresh[:-1] | fresh[1:] | (np.diff(part, prepend=-1) != 0)]
+
+
+def _whole_runs(texts: DataFrame, shared: DataFrame, width: int) -> DataFrame:
+    """Matches (doc_id, place, source_id, source_place) along runs of ``width`` words, each with its first document.
+
+    Any window of seeds has one, so a shared run has shared seeds at most ``SEED_WINDOW`` apart; only such
+    stretches are hashed.
+    """
+    in_text = Window.partitionBy("doc_id").orderBy("place")
+    apart = F.coalesce(F.col("place") - F.lag("place").over(in_text) > SEED_WINDOW, F.lit(True))
+    stretches = (shared.select("doc_id", "place", apart.cast("int").alias("apart"))
+                 .select("doc_id", "place", F.sum("apart").over(in_text).alias("stretch")).groupBy("doc_id", "stretch")
+                 .agg(F.greatest(F.min("place") - SEED_WINDOW + 1, F.lit(0)).alias("low"),
+                      (F.max("place") + SEED_WORDS + SEED_WINDOW - 1).alias("high"))
+                 .where(F.col("high") - F.col("low") >= width)
+                 .groupBy("doc_id").agg(F.collect_list(F.struct("low", "high")).alias("ranges")))
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, lows, parts = [], [], []
+            for row, words in enumerate(_words(batch.column(1))):
+                for r in batch.column(2)[row].as_py():
+                    part = words[r["low"]:r["high"]]
+                    if len(part) >= width:
+                        rows.append(row)
+                        lows.append(r["low"])
+                        parts.append(part)
+            if not parts:
+                continue
+            runs, first = shingle_hashes(np.concatenate(parts), np.cumsum([0, *map(len, parts)]), width)
+            counts = np.diff(first)
+            row = np.repeat(rows, counts)
+            place = np.arange(len(runs)) + np.repeat(np.array(lows) - first[:-1], counts)
+            kept = _spread(row, runs, place, width)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array(row[kept])), pa.array(runs[kept].view(np.int64)), pa.array(place[kept].astype(np.int32))],
+                names=["doc_id", "run", "place"])
+
+    runs = written(texts.join(bounded_broadcast(stretches, BROADCAST_ROWS), "doc_id").select("doc_id", "text", "ranges")
+                   .mapInArrow(hashed, "doc_id long, run long, place int"), "whole-runs")
+    first = (runs.groupBy("run").agg(F.min(F.struct("doc_id", "place")).alias("at"), F.max("doc_id").alias("high"))
+             .where("at.doc_id < high").select("run", "at"))
+    # Neighbouring runs of one offset overlap, so the words from the first to the last of them are all equal.
+    joined = (runs.join(first, "run").where("doc_id > at.doc_id")
+              .groupBy("doc_id", F.col("at.doc_id").alias("source_id"), (F.col("at.place") - F.col("place")).alias("offset"),
+                       F.floor(F.col("place") / width).alias("part"))
+              .agg(F.min("place").alias("low"), (F.max("place") + width - SEED_WORDS).alias("high")))
+    along = F.array_union(F.sequence("low", "high", F.lit(SEED_WINDOW)), F.array("high"))
+    return (joined.select("doc_id", "source_id", "offset", F.explode(along).alias("place"))
+            .select("doc_id", "place", "source_id", (F.col("place") + F.col("offset")).alias("source_place")))
+
+
 def _chains(a: np.ndarray, b: np.ndarray) -> Iterator[np.ndarray]:
     """Chains of matches (a ascending) that ascend in ``b`` too, best first; each match is in one chain at most."""
     ranks = np.searchsorted(np.unique(b), b) + 1
@@ -113,6 +176,9 @@ def _chain_pairs(rows: pa.Table, min_words: int) -> pa.Table:
     columns = [rows[c].to_numpy() for c in ("doc_id", "source_id", "place", "source_place")]
     order = np.lexsort(columns[::-1])
     doc, source, a, b = (c[order].astype(np.int64) for c in columns)
+    fresh = np.ones(len(doc), bool)
+    fresh[1:] = np.any([c[1:] != c[:-1] for c in (doc, source, a, b)], axis=0)
+    doc, source, a, b = (c[fresh] for c in (doc, source, a, b))
     cuts = np.flatnonzero(np.concatenate(([True], (doc[1:] != doc[:-1]) | (source[1:] != source[:-1]), [True])))
     found = []
     for low, high in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True):
@@ -166,11 +232,13 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, min_identity:
     are left out; repeated rows with one doc_id count as one document.
     """
     texts = docs.where("doc_id is not null").select("doc_id", "text")
-    seeds = texts.mapInArrow(_seeds, "doc_id long, seed long, place int")
+    seeds = written(texts.mapInArrow(_seeds, "doc_id long, seed long, place int"), "seeds")
     first = (seeds.groupBy("seed").agg(F.min(F.struct("doc_id", "place")).alias("at"), F.max("doc_id").alias("high"))
              .where("at.doc_id < high").select("seed", "at"))
-    matches = written(seeds.join(first, "seed").where("doc_id > at.doc_id").select(
-        "doc_id", "place", F.col("at.doc_id").alias("source_id"), F.col("at.place").alias("source_place")), "seed-matches")
+    shared = written(seeds.join(first, "seed").select(
+        "doc_id", "place", F.col("at.doc_id").alias("source_id"), F.col("at.place").alias("source_place")), "shared-seeds")
+    runs = written(_whole_runs(texts, shared, max(min_words, SEED_WORDS)), "run-matches")
+    matches = shared.where("doc_id > source_id").union(runs)
     tasks = 1 + matches.count() // MATCHES_PER_TASK
 
     def chain(rows: pa.Table) -> pa.Table:

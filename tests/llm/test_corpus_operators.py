@@ -178,6 +178,20 @@ def test_repeated_passages(docs, empty):
     assert repeated_passages(empty).count() == 0
 
 
+def _covered(found, doc_id: int, source_id: int | None = None) -> set[int]:
+    return {i for r in found if r.doc_id == doc_id and source_id in (None, r.source_id) for i in range(r.start_word, r.end_word)}
+
+
+def test_passages_whose_parts_stand_in_earlier_documents(spark):
+    rng = random.Random(8)
+    passage = _prose(rng, 60)
+    parts = [passage[:30], passage[30:], passage, passage]
+    texts = [(i, " ".join(_prose(rng, 40) + part + _prose(rng, 40))) for i, part in enumerate(parts)]
+    found = repeated_passages(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert _covered(found, 3, 2) >= set(range(40, 100))
+    assert {r.doc_id for r in found} == {3}
+
+
 def test_quality_learns_and_keeps_clean_documents(spark, docs, empty):
     rng = random.Random(3)
     rows = [(i, " ".join(w + ("###" if i % 3 == 0 else "") for w in _prose(rng, 60))) for i in range(600)]
