@@ -6,13 +6,12 @@ settled in pairs: words move at random from one document to the other until
 one of them has a whole number of copies.  A move changes neither the
 source's words nor any document's expected copies.  Documents meet in groups
 of bounded size, and the one fraction left of each group goes up a reduction
-tree, so no source has to fit into one task.
+tree, so no source has to fit into one task.  Some settled documents go with
+it, against which a source's last fraction is rounded.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -26,6 +25,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 #: Most copies of one document, and how far a target may exceed its source's words.
 MOST_COPIES = 3
 GROUP_ROWS = 4096
+#: Longest and shortest documents, with and without a further copy each, that go up with a group's fraction.
+CARRIED = 64
 WEIGHTS = (5.0, 2.0, 1.0)
 
 
@@ -57,8 +58,11 @@ def source_targets(sources: DataFrame, most: float = MOST_COPIES) -> DataFrame:
             .drop("level", "room", "shared"))
 
 
-def _settle(rows: pa.Table, final: bool) -> pa.Table:
-    """Pair the fractions of one group until at most one is left; ``final`` rounds that one too."""
+def _settle(rows: pa.Table) -> pa.Table:
+    """Pair the fractions of one group until at most one is left; a source's only group rounds that one too.
+
+    Otherwise ``open`` marks it and the documents that go up with it.
+    """
     size, part = rows["words"].to_numpy().astype(float), rows["part"].to_numpy().copy()
     key = rows["key"].to_numpy()
     chance = (mix64(key.astype(np.int64).view(np.uint64) + np.uint64(77)) >> np.uint64(11)) / float(1 << 53)
@@ -77,9 +81,17 @@ def _settle(rows: pa.Table, final: bool) -> pa.Table:
         part[held], part[i] = (round(x) if min(x, 1 - x) < 1e-9 else x for x in (p, q))
         left = [x for x in (held, i) if 0 < part[x] < 1]
         held = left[0] if left else -1
-    if final and held >= 0:
+    open_ = np.zeros(len(part), bool)
+    if held >= 0 and rows["groups"][0].as_py() <= 1:
         _round_last(held, size, part, order, chance[held])
-    return rows.set_column(rows.column_names.index("part"), "part", pa.array(part))
+    elif held >= 0:
+        open_[held] = True
+        for whole in (0, 1):
+            fit = order[(part[order] == whole) & (size[order] <= size[held])]
+            open_[fit[:CARRIED]] = open_[fit[-CARRIED:]] = True
+    for name, values in (("part", part), ("open", open_)):
+        rows = rows.set_column(rows.column_names.index(name), name, pa.array(values))
+    return rows
 
 
 def _round_last(held: int, size: np.ndarray, part: np.ndarray, order: np.ndarray, chance: float) -> None:
@@ -93,13 +105,6 @@ def _round_last(held: int, size: np.ndarray, part: np.ndarray, order: np.ndarray
             moved -= size[i]
 
 
-def _settler(final: bool) -> Callable[[pa.Table], pa.Table]:
-    def settle(rows: pa.Table) -> pa.Table:
-        return _settle(rows, final)
-
-    return settle
-
-
 def whole_copies(units: DataFrame) -> DataFrame:
     """``units`` (key, source, words, copies double) with whole ``copies``.
 
@@ -113,17 +118,17 @@ def whole_copies(units: DataFrame) -> DataFrame:
     groups = split.groupBy("source").agg(F.ceil(F.count("*") / GROUP_ROWS).alias("groups"))
     groups = written(groups, "mixing-groups")
     most = groups.agg(F.max("groups")).first()[0] or 1
-    level = _with_source(split, groups).select("key", "source", "words", "base", "part",
+    level = _with_source(split, groups).select("key", "source", "words", "base", "part", "groups", F.lit(True).alias("open"),
                          F.pmod(F.xxhash64("key"), "groups").alias("node"))
     settled = None
     while True:
-        final = most <= 1
-        done = written(level.groupBy("source", "node").applyInArrow(_settler(final), level.schema), "mixing-level")
-        whole = done.where("part = 0 or part = 1")
+        done = written(level.groupBy("source", "node").applyInArrow(_settle, level.schema), "mixing-level")
+        whole = done.where("not open")
         settled = whole if settled is None else settled.union(whole)
-        if final:
+        if most <= 1:
             break
-        level = done.where("part > 0 and part < 1").withColumn("node", F.floor(F.col("node") / GROUP_ROWS))
+        level = (done.where("open").withColumn("node", F.floor(F.col("node") / GROUP_ROWS))
+                 .withColumn("groups", F.ceil(F.col("groups") / GROUP_ROWS)))
         most = -(-most // GROUP_ROWS)
     counted = settled.select("key", (F.col("base") + F.col("part")).cast("int").alias("copies"))
     return counted.union(units.where("not coalesce(words > 0, false)").select("key", F.lit(0)))

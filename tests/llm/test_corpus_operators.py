@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from adpacer.llm import mixing
 from adpacer.llm.components import connected_components
 from adpacer.llm.exact_duplicates import drop_exact_duplicates, duplicate_groups
 from adpacer.llm.fingerprints import anchors, likeness
@@ -155,6 +156,18 @@ def test_mix_meets_targets_and_repeats_rows(docs, empty, spark):
     assert targets["a"] == 30 and abs(sum(targets.values()) - 2010) < 1e-6 and abs(targets["b"] - 2 * targets["c"]) < 1e-6
 
 
+@pytest.mark.parametrize("group_rows", [4096, 60])
+def test_small_and_large_sources_offset_their_last_fraction(spark, monkeypatch, group_rows):
+    monkeypatch.setattr(mixing, "GROUP_ROWS", group_rows)
+    small = [(i, "small", 20_000 if i == 0 else 300, 0.5) for i in range(51)]
+    large = [(i, "large", 20_000 if i == 100 else 300, 0.5) for i in range(100, 400)]
+    units = spark.createDataFrame(small + large, "key long, source string, words long, copies double")
+    copies = {r.key: r.copies for r in mixing.whole_copies(units).collect()}
+    assert len(copies) == len(small + large)
+    for rows, nearest in ((small, 2500), (large, 300)):  # 50 short documents have 2500 words less than half of all
+        assert abs(sum(words * (copies[key] - 0.5) for key, _, words, _ in rows)) <= nearest
+
+
 def test_anchors_survive_edits_elsewhere(docs):
     pairs = docs.select(anchors(F.col("text")).alias("a"), anchors(F.concat(F.coalesce("text", F.lit("")), F.lit(" more"))).alias("b"), "text")
     for r in pairs.select("*", likeness(F.col("a"), F.col("a")).alias("same"), likeness(F.col("a"), F.col("b")).alias("near")).collect():
