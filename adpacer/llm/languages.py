@@ -32,8 +32,8 @@ from adpacer.operators.joins import bounded_broadcast
 TRIGRAM_BITS = 14
 #: The text model is fitted on about this many labelled documents per language.
 TRAINING_DOCUMENTS = 2000
-#: Neighbouring trigrams overlap, so their evidence counts less than that of independent ones.
-TEXT_WEIGHT, MOST_EVIDENCE = 0.3, 6.0
+#: Trigrams of one text depend on each other: n of them count as much as ``TEXT_WEIGHT * n ** TEXT_GROWTH`` independent ones.
+TEXT_WEIGHT, TEXT_GROWTH = 1.0, 0.6
 #: Pages' worth of weight that a suffix's share has for its hosts, and the crawl's share for a suffix.
 HOST_STRENGTH, SUFFIX_STRENGTH = 5.0, 20.0
 
@@ -91,8 +91,9 @@ def _text_scores(pages: DataFrame, model: np.ndarray) -> DataFrame:
             for row, page in enumerate(batch.column(0)):
                 body = np.frombuffer(visible_text(page.as_py() or "").encode("utf-8", "replace"), np.uint8)
                 if len(body) > 2:
-                    total = TEXT_WEIGHT * model[:, _trigrams(body)].sum(axis=1)
-                    out[row] = np.maximum(total - total.max(), -MOST_EVIDENCE)
+                    grams = _trigrams(body)
+                    total = TEXT_WEIGHT * len(grams) ** TEXT_GROWTH * model[:, grams].mean(axis=1)
+                    out[row] = total - total.max()
             lists = pa.ListArray.from_arrays(np.arange(0, out.size + 1, len(model), dtype=np.int32), pa.array(out.ravel()))
             yield pa.RecordBatch.from_arrays([*batch.columns[1:], lists], names=[*batch.schema.names[1:], "scores"])
 

@@ -229,6 +229,16 @@ def test_page_languages(spark):
     assert identify(pages, [], model).where("lang is null").count() == 3
 
 
+def test_long_text_outweighs_declaration_and_host(spark):
+    english, german = "the cat and the dog of that house ", "der hund und die katze in dem haus "
+    docs = spark.createDataFrame([(1, english * 9, "en"), (2, german * 9, "de")], "doc_id long, text string, lang string")
+    pages = [(i, "http://a.example.com/x", f"<html lang=en><p>{english * 9}</p>") for i in range(3000)]
+    pages.append((3000, "http://a.example.com/x", f"<html lang=en><p>{german * 40}</p>"))
+    got = identify(spark.createDataFrame(pages, "page_id long, url string, html string"), *train_text_model(docs))
+    assert {r.lang for r in got.where("page_id = 3000").collect()} == {"de"}
+    assert got.where("lang = 'en'").count() == 3000
+
+
 def test_pipeline_keeps_and_packs(spark):
     import corpus_pipeline
 
