@@ -168,6 +168,18 @@ def test_small_and_large_sources_offset_their_last_fraction(spark, monkeypatch,
         assert abs(sum(words * (copies[key] - 0.5) for key, _, words, _ in rows)) <= nearest
 
 
+def test_short_and_unspaced_texts_keep_anchors(spark):
+    rng = random.Random(2)
+    han = "".join(chr(rng.randint(0x4E00, 0x9000)) for _ in range(80))
+    code = "".join(rng.choices("0123456789abcdef", k=400))
+    texts = [" ".join(_prose(rng, n)) for n in (6, 8, 10, 12, 15)] + [han, han[:16], code]
+    rows = [(t, t[:len(t) - len(t) // 4] + "ZYX" * (len(t) // 12), "".join(rng.sample(t, len(t)))) for t in texts]
+    found = spark.createDataFrame(rows, "text string, edited string, other string").select(
+        likeness(anchors(F.col("text")), anchors(F.col("edited"))).alias("near"),
+        likeness(anchors(F.col("text")), anchors(F.col("other"))).alias("far")).collect()
+    assert all(r.near > 0.2 and r.far < 0.1 for r in found), found
+
+
 def test_anchors_survive_edits_elsewhere(docs):
     pairs = docs.select(anchors(F.col("text")).alias("a"), anchors(F.concat(F.coalesce("text", F.lit("")), F.lit(" more"))).alias("b"), "text")
     for r in pairs.select("*", likeness(F.col("a"), F.col("a")).alias("same"), likeness(F.col("a"), F.col("b")).alias("near")).collect():
