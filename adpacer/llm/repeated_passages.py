@@ -55,9 +55,10 @@ def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 width = min(SEED_WINDOW, len(shingles))
                 windows = np.lib.stride_tricks.sliding_window_view(shingles, width)
                 chosen = np.unique(np.argmin(windows, axis=1) + np.arange(len(windows)))
-                rows.append(np.full(len(chosen), row))
-                seeds.append(_numbered(shingles[chosen]))
-                places.append(chosen)
+                again, numbered = _numbered(shingles[chosen], chosen)
+                rows.append(np.full(len(chosen) + len(again), row))
+                seeds += [shingles[chosen], numbered]
+                places += [chosen, again]
             none = [np.zeros(0, np.int64)]
             yield pa.RecordBatch.from_arrays(
                 [part.column(0).take(pa.array(np.concatenate(none + rows))),
@@ -65,14 +66,17 @@ def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  pa.array(np.concatenate(none + places).astype(np.int32))], names=["doc_id", "seed", "place"])
 
 
-def _numbered(seeds: np.ndarray) -> np.ndarray:
-    """Seeds made distinct by how often each came before, so that repetitive texts match in step."""
+def _numbered(seeds: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(places, further seeds) where a seed follows itself closely: numbered, so that repeated lines match in step.
+
+    Counting begins anew after ``MIN_WORDS`` words, so every copy of a passage has the same seeds.
+    """
     order = np.argsort(seeds, kind="stable")
-    ordered = seeds[order]
-    starts = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1])))
-    times = np.empty(len(seeds), np.uint64)
-    times[order] = np.arange(len(seeds)) - np.repeat(starts, np.diff(np.append(starts, len(seeds))))
-    return np.where(times == 0, seeds, mix64(seeds + times))
+    ordered, at = seeds[order], places[order]
+    starts = np.flatnonzero(np.concatenate(([True], (ordered[1:] != ordered[:-1]) | (np.diff(at) >= MIN_WORDS))))
+    times = (np.arange(len(seeds)) - np.repeat(starts, np.diff(np.append(starts, len(seeds))))).astype(np.uint64)
+    again = times > 0
+    return at[again], mix64(ordered[again] + times[again])
 
 
 def _spread(rows: np.ndarray, runs: np.ndarray, places: np.ndarray, width: int) -> np.ndarray:
@@ -227,7 +231,8 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, min_identity:
 
     Returns (doc_id, start_word, end_word, source_id, source_start,
     source_end, identity): word ranges, ends exclusive.  The first document
-    with a passage appears as source only.  Words are compared without regard
+    with a passage appears as source only.  One word or line repeated in a row
+    may be reported only as far as the source repeats it.  Words are compared without regard
     to A-Z case.  Null and short texts have no passages.  Rows without doc_id
     are left out; repeated rows with one doc_id count as one document.
     """

@@ -217,6 +217,16 @@ def test_passages_whose_parts_stand_in_earlier_documents(spark):
     assert {r.doc_id for r in found} == {3}
 
 
+def test_every_copy_of_a_passage_in_a_document_is_found(spark):
+    rng = random.Random(9)
+    passage = _prose(rng, 70)
+    changed = [w + "x" if i % 15 == 7 else w for i, w in enumerate(passage)]
+    texts = [passage, changed + _prose(rng, 60) + changed, ["again"] * 60, ["again"] * 230]
+    found = repeated_passages(spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")).collect()
+    assert _covered(found, 1, 0) >= {*range(10, 60), *range(140, 190)}
+    assert _covered(found, 3, 2) >= set(range(60))
+
+
 def test_quality_learns_and_keeps_clean_documents(spark, docs, empty):
     rng = random.Random(3)
     rows = [(i, " ".join(w + ("###" if i % 3 == 0 else "") for w in _prose(rng, 60))) for i in range(600)]
