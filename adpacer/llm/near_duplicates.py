@@ -5,14 +5,7 @@ fixed permutation is applied to the shingle hashes and a second one, shifted
 by one place per coordinate, supplies all signature coordinates.  Documents
 that agree in a band of coordinates are compared on their full sets.
 
-Work grows with the documents, not with the pairs of a group:
-
-* documents with equal sets are compared once, through their smallest id;
-* within a bucket everyone is first compared with one hub, which joins most
-  of a large group;
-* only members still apart from the bucket's largest group are then compared
-  with all of it, in blocks of bounded size, and each block returns at most
-  one link per member instead of all pairs.
+Documents with equal sets are compared once, through their smallest id.
 """
 
 from __future__ import annotations
@@ -22,21 +15,17 @@ from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpacer.llm.components import connected_components
 from adpacer.llm.corpus import BROADCAST_ROWS, read_table, written
-from adpacer.llm.textkernels import mix64, shingle_hashes, text_slices, word_hashes, word_spans
+from adpacer.llm.set_links import documents_by_component, links_in_buckets
+from adpacer.llm.textkernels import mix64, shingle_sets
 from adpacer.operators.joins import bounded_broadcast
 
 #: A pair at similarity 0.8 agrees in no band of 4 with probability (1 - 0.8^4)^20 = 0.00003.
 BANDS, ROWS_PER_BAND = 20, 4
 PLACES = 1 << 20
-#: Shingles that one side of a comparison block holds; about 4 MB.
-BLOCK_SHINGLES = 1 << 19
-HUB_ROUNDS = 2
 
 
 @lru_cache(maxsize=1)
@@ -56,21 +45,12 @@ def _signature(shingles: np.ndarray) -> np.ndarray:
     return lowest
 
 
-def _row_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
-    """The sorted distinct shingle hashes of each text."""
-    for first, end, body, offsets in text_slices(texts):
-        starts, ends, at = word_spans(body, offsets)
-        shingles, begin = shingle_hashes(word_hashes(body, starts, ends), at, width)
-        for row in range(end - first):
-            yield np.unique(shingles[begin[row]:begin[row + 1]])
-
-
 def _sign(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = len(batch)
         sizes, sums, mixes = np.zeros(rows, np.int64), np.zeros(rows, np.uint64), np.zeros(rows, np.uint64)
         lowest = np.zeros((rows, BANDS * ROWS_PER_BAND), np.uint64)
-        for row, shingles in enumerate(_row_sets(batch.column(1), width)):
+        for row, shingles in enumerate(shingle_sets(batch.column(1), width)):
             sizes[row] = len(shingles)
             if len(shingles):
                 sums[row], mixes[row] = shingles.sum(), np.bitwise_xor.reduce(mix64(shingles))
@@ -86,16 +66,6 @@ def _sign(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBa
             names=["doc_id", "n_shingles", "set_a", "set_b", "bands"])
 
 
-def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for at in range(0, len(batch), 1000):
-            part = batch.slice(at, 1000)
-            sets = list(_row_sets(part.column(1), width))
-            ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
-            lists = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(sets).view(np.int64)))
-            yield pa.RecordBatch.from_arrays([part.column(0), lists], names=["id", "shingles"])
-
-
 def near_duplicate_components(docs: DataFrame, width: int = 4, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) per row of ``docs`` (doc_id, text, ...).
 
@@ -113,135 +83,14 @@ def near_duplicate_components(docs: DataFrame, width: int = 4, percent: int = 80
     classes = written(signed.where("n_shingles > 0").groupBy("n_shingles", "set_a", "set_b")
                       .agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands")), "distinct-sets")
     links = _links_between_sets(docs, classes.where("id is not null"), width, percent)
-    component = connected_components(links)
-    named = (classes.join(component, classes["id"] == component["node"], "left")
-             .select("n_shingles", "set_a", "set_b", F.coalesce("component", "id").alias("component_id")))
-    filled = (signed.where("n_shingles > 0").drop("bands").join(named, ["n_shingles", "set_a", "set_b"])
-              .select("doc_id", "n_shingles", "component_id"))
-    empty = signed.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
-    return filled.union(empty).withColumn("kept", F.expr("doc_id <=> component_id"))
+    return documents_by_component(signed, classes, links).withColumn("kept", F.expr("doc_id <=> component_id"))
 
 
 def _links_between_sets(docs: DataFrame, classes: DataFrame, width: int, percent: int) -> DataFrame:
     """Enough verified links (a, b) between distinct sets to connect all that are linked."""
     spread = classes.select(F.explode("bands").alias("bucket"), "id", F.col("n_shingles").alias("size"))
     shared = spread.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    members = written(spread.join(shared, "bucket"), "buckets")
-    wanted = bounded_broadcast(members.select(F.col("id").alias("doc_id")).distinct(), BROADCAST_ROWS)
-    sets = written(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
-                   .mapInArrow(partial(_sets, width=width), "id long, shingles array<long>"), "shingle-sets")
-
-    found = []
-    labels = members.select("id", "size", F.col("id").alias("label")).distinct()
-    for turn in range(HUB_ROUNDS):
-        pairs = written(_apart(members, labels, turn).where("label <> main").select(
-            F.col("hub.id").alias("key"), "id", "size", F.col("hub.size").alias("hub_size")).distinct(), "hub-pairs")
-        queries = pairs.select("key", F.col("key").alias("id"), F.col("hub_size").alias("size")).distinct()
-        found.append(written(_compare(_blocks(pairs, queries), sets, percent), "hub-links"))
-        labels = written(_relabelled(labels, found[-1]), "labels")
-    rest = written(_apart(members, labels, HUB_ROUNDS).where("label <> main").drop("hub"), "apart")
-    queries = rest.select(F.col("main").alias("key"), "id", "size").distinct()
-    targets = labels.select(F.col("label").alias("key"), "id", "size").join(
-        queries.select("key").distinct(), "key", "left_semi")
-    several = rest.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-    among = rest.join(several, "bucket").select(F.col("bucket").alias("key"), "id", "size")
-    tasks = _blocks(targets.union(among), queries.union(among))
-    found.append(written(_compare(tasks, sets, percent), "block-links"))
-    edges = found[0]
-    for more in found[1:]:
-        edges = edges.union(more)
-    return edges
-
-
-def _apart(members: DataFrame, labels: DataFrame, turn: int) -> DataFrame:
-    """Members of buckets that still hold several groups, with the bucket's largest group as ``main``.
-
-    ``hub`` is one member of that group, another one each ``turn``.
-    """
-    labelled = members.join(labels.select("id", "label"), "id")
-    order = F.struct(F.xxhash64("id", F.lit(turn)).alias("order"), "id", "size")
-    groups = labelled.groupBy("bucket", "label").agg(F.count("*").alias("n"), F.min(order).alias("hub"))
-    mains = (groups.groupBy("bucket").agg(F.count("*").alias("groups"), F.max(F.struct("n", "label", "hub")).alias("top"))
-             .where("groups > 1").select("bucket", F.col("top.label").alias("main"), F.col("top.hub").alias("hub")))
-    return labelled.join(mains, "bucket")
-
-
-def _relabelled(labels: DataFrame, links: DataFrame) -> DataFrame:
-    """Labels after moving each linked member to the group of the smallest one it is linked with.
-
-    Equal labels always mean connected members; members with different
-    labels may still turn out to be connected.
-    """
-    mine = labels.select(F.col("id").alias("b"), F.col("label").alias("to"))
-    moves = (links.join(labels.select(F.col("id").alias("a"), "label"), "a").join(mine, "b").where("to < label")
-             .groupBy("label").agg(F.min("to").alias("to")))
-    again = moves.select(F.col("label").alias("to"), F.col("to").alias("next"))
-    moves = moves.join(again, "to", "left").select("label", F.coalesce("next", "to").alias("to"))
-    return labels.join(moves, "label", "left").select("id", "size", F.coalesce("to", "label").alias("label"))
-
-
-def _blocks(targets: DataFrame, queries: DataFrame) -> DataFrame:
-    """(task, query, id): each target of a key meets each of its queries in exactly one task of bounded size."""
-    rows = written(targets.select("key", "id", "size", F.lit(False).alias("query"))
-                   .union(queries.select("key", "id", "size", F.lit(True))), "comparisons")
-    is_query = F.col("query")
-    blocks = lambda side: F.lit(1) + F.floor(F.sum(F.when(side, F.col("size"))) / BLOCK_SHINGLES)
-    counts = rows.groupBy("key").agg(blocks(~is_query).alias("targets"), blocks(is_query).alias("queries"))
-    either = lambda query, target: F.when(is_query, F.col(query)).otherwise(F.col(target))
-    return (rows.join(counts.where("targets is not null and queries is not null"), "key")
-            .withColumn("own", F.pmod(F.xxhash64("id"), either("queries", "targets")))
-            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), either("targets", "queries") - 1)))
-            .select(F.xxhash64("key", either("other", "own"), either("own", "other")).alias("task"), "query", "id"))
-
-
-def _compare(tasks: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    full = bounded_broadcast(tasks, BROADCAST_ROWS).join(sets, "id")
-
-    def block_links(rows: pa.Table) -> pa.Table:
-        return _block_links(rows, percent)
-
-    return full.groupBy("task").applyInArrow(block_links, "a long, b long")
-
-
-def _chunks(rows: pa.Table, most_rows: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """(ids, set sizes, shingles) of consecutive rows holding about 2^18 shingles at most."""
-    sizes = rows["shingles"].combine_chunks().value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
-    total, at = np.cumsum(sizes), 0
-    while at < len(sizes):
-        end = int(np.searchsorted(total, (total[at - 1] if at else 0) + (1 << 18), side="right"))
-        end = min(max(end, at + 1), at + most_rows)
-        part = rows.slice(at, end - at)
-        flat = part["shingles"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
-        yield part["id"].to_numpy(), sizes[at:end], flat
-        at = end
-
-
-def _block_links(rows: pa.Table, percent: int) -> pa.Table:
-    """Links (member, smallest member it is connected with here) among targets and queries of one task."""
-    a, b = [], []
-    for query_ids, query_sizes, query_shingles in _chunks(rows.filter(rows["query"]), 64):
-        known, place = np.unique(query_shingles, return_inverse=True)
-        held = np.zeros((len(known) + 1, len(query_ids)), np.uint8)
-        held[place, np.repeat(np.arange(len(query_ids)), query_sizes)] = 1
-        for ids, sizes, shingles in _chunks(rows.filter(pc.invert(rows["query"])), 4096):
-            at = np.minimum(np.searchsorted(known, shingles), len(known) - 1)
-            at[known[at] != shingles] = len(known)
-            common = np.add.reduceat(held[at], np.concatenate(([0], np.cumsum(sizes)[:-1])), axis=0, dtype=np.int64)
-            linked = 100 * common >= percent * (sizes[:, None] + query_sizes[None, :] - common)
-            low, other = ids.copy(), query_ids.copy()
-            far = np.iinfo(np.int64).max
-            while True:
-                other = np.minimum(other, np.where(linked, low[:, None], far).min(axis=0))
-                new = np.minimum(low, np.where(linked, other[None, :], far).min(axis=1))
-                if (new == low).all():
-                    break
-                low = new
-            for nodes, lowest in ((ids, low), (query_ids, other)):
-                moved = nodes != lowest
-                a.append(nodes[moved])
-                b.append(lowest[moved])
-    none = np.zeros(0, np.int64)
-    return pa.table({"a": np.concatenate([none, *a]), "b": np.concatenate([none, *b])})
+    return links_in_buckets(docs, written(spread.join(shared, "bucket"), "buckets"), width, percent)
 
 
 def keep_one_of_each_group(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:

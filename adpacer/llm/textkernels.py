@@ -14,7 +14,10 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 19
+#: Bytes or shingles hashed at once.
+PIECE = 1 << 16
+_BASE = 0x9E3779B97F4A7C15
 _RNG_SEED = 20240607
 
 
@@ -28,10 +31,10 @@ def _byte_codes(fold_case: bool) -> np.ndarray:
 
 
 @lru_cache(maxsize=2)
-def _powers(n: int) -> np.ndarray:
-    base = np.full(n, 0x9E3779B97F4A7C15, dtype=np.uint64)
-    base[0] = 1
-    return np.multiply.accumulate(base)
+def _powers(base: int) -> np.ndarray:
+    powers = np.full(PIECE, base, dtype=np.uint64)
+    powers[0] = 1
+    return np.multiply.accumulate(powers)
 
 
 def mix64(x: np.ndarray) -> np.ndarray:
@@ -59,12 +62,17 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndar
         row = end
 
 
-def word_spans(body: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+#: For each byte, whether it belongs to a word.
+WORD_BYTES = ~np.isin(np.arange(256), [32, *range(9, 14)])
+
+
+def word_spans(body: np.ndarray, offsets: np.ndarray,
+               word_bytes: np.ndarray = WORD_BYTES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(byte start of each word, byte end, index of the first word of each row plus the total)."""
     if not len(body):
         none = np.zeros(0, np.int64)
         return none, none, np.zeros(len(offsets), np.int64)
-    inside = ~((body == 32) | ((body >= 9) & (body <= 13)))
+    inside = word_bytes[body]
     before = np.empty(len(body), bool)
     before[0] = False
     before[1:] = inside[:-1]
@@ -80,17 +88,22 @@ def word_spans(body: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def word_hashes(body: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_case: bool = True) -> np.ndarray:
-    """A 64-bit hash of each word's bytes."""
-    if not len(starts):
-        return np.zeros(0, np.uint64)
-    lengths = ends - starts
-    longest = int(lengths.max())
-    powers = _powers(1 << max(6, (longest - 1).bit_length()))
-    inner = np.repeat(starts - np.concatenate(([0], np.cumsum(lengths)[:-1])), lengths) + np.arange(lengths.sum())
-    place = inner - np.repeat(starts, lengths)
-    coded = _byte_codes(fold_case)[body[inner]] * powers[place]
-    sums = np.add.reduceat(coded, np.concatenate(([0], np.cumsum(lengths)[:-1])))
-    return mix64(sums + lengths.astype(np.uint64))
+    """A 64-bit hash of each word's bytes: a polynomial in them, summed piece by piece of ``body``."""
+    codes, powers, inverse = _byte_codes(fold_case), _powers(_BASE), _powers(pow(_BASE, -1, 1 << 64))
+    sums = (ends - starts).astype(np.uint64)
+    for at in range(0, len(body), PIECE):
+        coded = codes[body[at:at + PIECE]]
+        coded *= powers[:len(coded)]
+        before = np.concatenate((np.zeros(1, np.uint64), np.cumsum(coded)))
+        first, end = np.searchsorted(ends, at, side="right"), np.searchsorted(starts, at + len(coded))
+        if first == end:
+            continue
+        start = np.maximum(starts[first:end] - at, 0)
+        part = (before[np.minimum(ends[first:end] - at, len(coded))] - before[start]) * inverse[start]
+        if starts[first] < at:
+            part[:1] *= np.uint64(pow(_BASE, int(at - starts[first]), 1 << 64))
+        sums[first:end] += part
+    return mix64(sums)
 
 
 def shingle_hashes(words: np.ndarray, first: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -102,15 +115,25 @@ def shingle_hashes(words: np.ndarray, first: np.ndarray, width: int) -> tuple[np
     counts = np.diff(first)
     out_counts = np.where(counts >= width, counts - width + 1, np.minimum(counts, 1))
     out_first = np.concatenate(([0], np.cumsum(out_counts)))
-    rows = np.repeat(np.arange(len(counts)), out_counts)
-    at = first[:-1][rows] + np.arange(out_first[-1]) - out_first[:-1][rows]
-    total = np.zeros(len(at), np.uint64)
     multipliers = np.random.default_rng(_RNG_SEED + 1).integers(1, 1 << 63, width, dtype=np.uint64) | np.uint64(1)
-    short = counts[rows] < width
+    total = np.zeros(out_first[-1], np.uint64)
     padded = np.concatenate((words, np.zeros(width, np.uint64)))
-    for k in range(width):
-        piece = padded[at + k] * multipliers[k]
-        if short.any():
-            piece[short & (k >= counts[rows])] = np.uint64(k)
-        total += piece
-    return mix64(total), out_first
+    for low in range(0, len(total), PIECE):
+        number = np.arange(low, min(low + PIECE, len(total)))
+        rows = np.searchsorted(out_first, number, side="right") - 1
+        at, held, sums = first[rows] + number - out_first[rows], counts[rows], np.zeros(len(rows), np.uint64)
+        for k in range(width):
+            piece = padded[at + k] * multipliers[k]
+            piece[held <= k] = k
+            sums += piece
+        total[low:low + PIECE] = mix64(sums)
+    return total, out_first
+
+
+def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
+    """The sorted distinct shingle hashes of each text."""
+    for first, end, body, offsets in text_slices(texts):
+        starts, ends, at = word_spans(body, offsets)
+        shingles, begin = shingle_hashes(word_hashes(body, starts, ends), at, width)
+        for row in range(end - first):
+            yield np.unique(shingles[begin[row]:begin[row + 1]])

@@ -9,14 +9,19 @@ from __future__ import annotations
 
 import os
 import re
+from bisect import bisect_right
 from collections.abc import Callable
 from functools import lru_cache
 from itertools import repeat
 
 import numpy as np
 
-#: Distinct words remembered per Python worker; beyond that the cache starts afresh.
-CACHED_WORDS = 1_000_000
+#: Bytes that remembered words take per Python worker, about; beyond that the cache starts afresh.
+CACHED_BYTES = 128 << 20
+#: Longer pieces rarely come again and aren't remembered.
+LONGEST_CACHED = 64
+#: What Python keeps for each remembered word besides its bytes and ids.
+_ENTRY_BYTES = 150
 
 
 def tokenizer_path(name: str) -> str:
@@ -42,27 +47,30 @@ class WordEncoder:
     def _clear(self) -> None:
         self.place: dict[bytes, int] = {}
         self.starts, self.lengths = np.zeros(1024, np.int64), np.zeros(1024, np.int64)
-        self.flat, self.used = np.zeros(4096, np.uint32), 0
+        self.flat, self.used, self.held = np.zeros(4096, np.uint32), 0, 0
 
     def lookup(self, pieces: list[bytes]) -> np.ndarray:
         """The place of each piece in ``starts`` and ``lengths``; valid until the next call."""
-        if len(self.place) > CACHED_WORDS:
+        if self.held + self.flat.nbytes > CACHED_BYTES:
             self._clear()
         at = np.fromiter(map(self.place.get, pieces, repeat(-1)), np.int64, len(pieces))
         missing = np.flatnonzero(at < 0)
         if len(missing):
-            new = list({pieces[i]: None for i in missing.tolist()})
+            new = sorted({pieces[i] for i in missing.tolist()}, key=len)
             ids = [e.ids for e in self.tokenizer.encode_batch_fast([p.decode() for p in new], add_special_tokens=False)]
             lengths = np.fromiter(map(len, ids), np.int64, len(ids))
             first, end = len(self.place), len(self.place) + len(new)
-            self.place.update(zip(new, range(first, end), strict=True))
+            places = dict(zip(new, range(first, end), strict=True))
+            at[missing] = [places[pieces[i]] for i in missing.tolist()]
             self.starts, self.lengths = _room(self.starts, end), _room(self.lengths, end)
             self.starts[first:end], self.lengths[first:end] = self.used + np.cumsum(lengths) - lengths, lengths
             total = self.used + int(lengths.sum())
             self.flat = _room(self.flat, total)
             self.flat[self.used:total] = [i for x in ids for i in x]
-            self.used = total
-            at[missing] = [self.place[pieces[i]] for i in missing.tolist()]
+            short = new[:bisect_right(new, LONGEST_CACHED, key=len)]
+            self.place.update(zip(short, range(first, end)))
+            self.used += int(lengths[:len(short)].sum())
+            self.held += _ENTRY_BYTES * len(short) + sum(map(len, short))
         return at
 
     def count(self, pieces: list[bytes]) -> int:
