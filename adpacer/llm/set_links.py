@@ -2,8 +2,8 @@
 
 Work grows with the sets, not with the pairs of a group:
 
-* within a bucket everyone is first compared with one hub, which joins most
-  of a large group;
+* everyone is first compared with one hub, that of the most of its buckets,
+  which joins most of a large group;
 * only members still apart from the bucket's largest group are then compared
   with all of it, in blocks of bounded size, and each block returns at most
   one link per member instead of all pairs.
@@ -60,8 +60,9 @@ def links_in_buckets(docs: DataFrame, members: DataFrame, width: int, percent: i
     found = []
     labels = members.select("id", "size", F.col("id").alias("label")).distinct()
     for turn in range(HUB_ROUNDS):
-        pairs = written(_apart(members, labels, turn).where("label <> main").select(
-            F.col("hub.id").alias("key"), "id", "size", F.col("hub.size").alias("hub_size")).distinct(), "hub-pairs")
+        met = _apart(members, labels, turn).where("label <> main").groupBy("id", "size", "hub").agg(F.count("*").alias("n"))
+        pairs = written(met.groupBy("id", "size").agg(F.max(F.struct("n", "hub"))["hub"].alias("hub")).select(
+            F.col("hub.id").alias("key"), "id", "size", F.col("hub.size").alias("hub_size")), "hub-pairs")
         queries = pairs.select("key", F.col("key").alias("id"), F.col("hub_size").alias("size")).distinct()
         found.append(written(_compare(_blocks(pairs, queries), sets, percent, overlaps or counted_overlaps), "hub-links"))
         labels = written(_relabelled(labels, found[-1]), "labels")
@@ -69,8 +70,10 @@ def links_in_buckets(docs: DataFrame, members: DataFrame, width: int, percent: i
     queries = rest.select(F.col("main").alias("key"), "id", "size").distinct()
     targets = labels.select(F.col("label").alias("key"), "id", "size").join(
         queries.select("key").distinct(), "key", "left_semi")
-    several = rest.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-    among = rest.join(several, "bucket").select(F.col("bucket").alias("key"), "id", "size")
+    # Similar sets share many buckets.  Those whose members apart have the same lowest hash are compared as one.
+    several = (rest.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"),
+                                          F.min(F.xxhash64("id")).alias("key")).where("low < high"))
+    among = rest.join(several, "bucket").select("key", "id", "size").distinct()
     tasks = _blocks(targets.union(among), queries.union(among))
     found.append(written(_compare(tasks, sets, percent, overlaps or counted_overlaps), "block-links"))
     edges = found[0]
