@@ -48,17 +48,18 @@ _TEXTS = T.ArrayType(T.StringType())
 def json_value(c: Column | str) -> Column:
     """JSON text that holds exactly one value, else NULL.
 
-    The parser stops after the first value it can read, so the text is read
-    as the only element of an array: anything after the value then shows.
+    The parser stops after the first value it can read.  So the text is read
+    as the first element of an array that ends with a known second one, which
+    is only reached when nothing else follows the value.
     """
-    elements = F.from_json(F.concat(F.lit("["), col_(c), F.lit("]")), _TEXTS, STRICT_JSON)
-    return F.when(F.size(elements) == 1, F.get(elements, 0))
+    elements = F.from_json(F.concat(F.lit("["), col_(c), F.lit(',"end"]')), _TEXTS, STRICT_JSON)
+    return F.when((F.size(elements) == 2) & (F.get(elements, 1) == "end"), F.get(elements, 0))
 
 
 def json_elements(c: Column | str) -> Column:
     """The items of a JSON array as text; NULL for NULL, other values and malformed text."""
     value = json_value(c)
-    return F.when(F.ltrim(col_(c)).startswith("["), F.from_json(value, _TEXTS, STRICT_JSON))
+    return F.when(col_(c).rlike(r"^[ \t\r\n]*\["), F.from_json(value, _TEXTS, STRICT_JSON))
 
 
 def parse_json(c: Column | str, schema: T.StructType) -> Column:

@@ -9,7 +9,8 @@ fetch is the first step of each daily run; otherwise today in UTC.
 range, in days back from the run day.
 Jobs that write tables (the reporting table, restated facts, the rate
 table) write below the session's shared work folder and return the table
-read back.
+read back.  With ``spark.adpacer.tablesDir`` set, they keep these tables there
+between runs.
 """
 
 from __future__ import annotations
@@ -27,17 +28,20 @@ from adpacer.operators import fx
 from adpacer.operators import metrics as met
 from adpacer.operators import recommendations as rec
 from adpacer.operators import strategies as strat
+from adpacer.plans import allocation as alloc
 from adpacer.plans import fx_refresh as fxr
+from adpacer.plans import history as hist
 from adpacer.plans import measures as ms
 from adpacer.plans import readiness
 from adpacer.plans import reports as rp
+from adpacer.plans.catch_up import catch_up
 from adpacer.plans.pipeline import DailyTables
 from adpacer.plans.report import recommendation_report as build_report
 from adpacer.plans.restate import read_partitioned, restate
 from adpacer.sources import sinks
 from adpacer.sources.tables import Tables, scan_optional_family
 from adpacer.sources.versioned import VersionedTable
-from adpacer.sources.workspace import run_dir
+from adpacer.sources.workspace import run_dir, tables_dir
 
 AS_OF_CONF = "spark.adpacer.asOf"
 CURRENCY_CONF = "spark.adpacer.targetCurrency"
@@ -232,7 +236,7 @@ def recommendation_link_ids(spark: SparkSession, root: str) -> DataFrame:
 def report_rows(spark: SparkSession, root: str) -> DataFrame:
     """Identity rows of the report, written as the reporting table and read back."""
     t = daily(spark, root)
-    return sinks.write_and_read(t.report_rows, f"{run_dir(spark, 'report_rows')}/report")
+    return sinks.replace_table(t.report_rows, f"{tables_dir(spark, 'report_rows')}/report_rows")
 
 
 def recommendation_links(spark: SparkSession, root: str) -> DataFrame:
@@ -300,7 +304,7 @@ def reallocation_sources(spark: SparkSession, root: str) -> DataFrame:
 def recommendation_report(spark: SparkSession, root: str) -> DataFrame:
     """The daily 104-column report, written as the reporting table and read back."""
     t = daily(spark, root)
-    return sinks.write_and_read(build_report(t), f"{run_dir(spark, 'recommendation_report')}/report")
+    return sinks.replace_table(build_report(t), f"{tables_dir(spark, 'recommendation_report')}/report")
 
 
 def budget_limited_campaigns(spark: SparkSession, root: str) -> DataFrame:
@@ -374,7 +378,7 @@ def fx_table_state(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _rate_store(spark: SparkSession, job: str) -> VersionedTable:
-    return VersionedTable(spark, f"{run_dir(spark, job)}/fx_rates", schemas.FX_RATES)
+    return VersionedTable(spark, f"{tables_dir(spark, job)}/fx_rates", schemas.FX_RATES)
 
 
 def fx_refresh(spark: SparkSession, root: str) -> DataFrame:
@@ -406,7 +410,7 @@ def fx_stream_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 def _restated(spark: SparkSession, root: str, name: str) -> DataFrame:
     t = daily(spark, root)
-    path = f"{run_dir(spark, name)}/{name}"
+    path = f"{tables_dir(spark, name)}/{name}"
     raw = t.tables[name]
     restate(spark, raw, path, max_broadcast_rows=t.cfg.broadcast_row_limit)
     return read_partitioned(spark, path, raw.schema)
@@ -433,4 +437,43 @@ def daily_cycle(spark: SparkSession, root: str) -> DataFrame:
     """The whole daily run; returns the written recommendation report."""
     from adpacer.plans.daily_cycle import run_daily_cycle
 
-    return run_daily_cycle(spark, root, run_dir(spark, "daily_cycle"), run_config(spark, root))
+    return run_daily_cycle(spark, root, tables_dir(spark, "daily_cycle"), run_config(spark, root))
+
+
+def report_history(spark: SparkSession, root: str) -> DataFrame:
+    """The recommendations each day's report held, from the first load to the run day."""
+    t = Tables(spark, root)
+    cfg = run_config(spark, root)
+    path = f"{tables_dir(spark, 'report_history')}/report_history"
+    return hist.rebuild_history(t["recommendations"], t["campaigns"], path, cfg)
+
+
+def catch_up_runs(spark: SparkSession, root: str) -> DataFrame:
+    """A log of the last week's daily runs, made up in order on tables that each run continues."""
+    cfg = run_config(spark, root)
+    first = cfg.as_of - dt.timedelta(days=6)
+    return catch_up(Tables(spark, root), f"{run_dir(spark, 'catch_up_runs')}", first, cfg)
+
+
+def target_changes(spark: SparkSession, root: str) -> DataFrame:
+    """How often each campaign's own bid targets changed in the last 30 days."""
+    t = daily(spark, root)
+    return met.target_changes(t.counted_metrics, t.cfg)
+
+
+def budget_headroom_by_manager(spark: SparkSession, root: str) -> DataFrame:
+    """Unused 30-day budget per manager shard in the reporting currency."""
+    t = daily(spark, root)
+    return alloc.headroom_by_manager(_headroom(t), t.latest_accounts, t.target_rates, t.tables["accounts"])
+
+
+def _headroom(t: DailyTables) -> DataFrame:
+    spend = met.rolling_metrics_deduped(t.tables["campaign_stats"], t.cfg)
+    return alloc.budget_headroom(t.latest_budgets, t.latest_campaigns, spend, t.cfg)
+
+
+def budget_reallocation_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Each account's unused 30-day budget, granted to its budget-limited campaigns by return."""
+    t = daily(spark, root)
+    limited = rp.budget_limited_campaigns(t.report_base, t.auction_metrics)
+    return alloc.reallocation_plan(limited, t.latest_campaigns, _headroom(t), t.cfg)

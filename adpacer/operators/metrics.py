@@ -10,7 +10,7 @@ aggregate in the same pass.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adpacer.config import Config
@@ -104,6 +104,26 @@ def latest_campaign_targets(counted_metrics: DataFrame) -> DataFrame:
     return latest.select("campaign_id", F.col("segments_date").alias("target_date"), "target_cpa", "target_roas")
 
 
+def target_changes(counted_metrics: DataFrame, cfg: Config) -> DataFrame:
+    """How often a campaign's own targets changed in the long window, and when last.
+
+    A day changes a target if it sets another value than the latest earlier
+    day that set one, however long ago.  Days without the target are skipped:
+    setting it for the first time, unsetting it or restoring it is no change.
+    Campaigns without a row in the window are absent.
+    """
+    newest = latest_per_key(counted_metrics, ["campaign_id", "segments_date"], [
+        F.col("load_date").desc(), F.col("source_suffix").asc()])
+    earlier = Window.partitionBy("campaign_id").orderBy("segments_date").rowsBetween(Window.unboundedPreceding, -1)
+    changed = [F.coalesce(F.col(c) != F.last(c, ignorenulls=True).over(earlier), F.lit(False))
+               for c in ("target_cpa", "target_roas")]
+    days = campaign_targets_per_row(newest).select("campaign_id", "segments_date", (changed[0] | changed[1]).alias("changed"))
+    recent = days.where(in_trailing(F.col("segments_date"), cfg, cfg.long_window))
+    return recent.groupBy("campaign_id").agg(
+        F.count_if("changed").alias("target_changes_30d"),
+        F.max(F.when(F.col("changed"), F.col("segments_date"))).alias("last_change_date"))
+
+
 def auction_metrics(counted_metrics: DataFrame, targets: DataFrame, cfg: Config) -> DataFrame:
     """Lost impression shares, video views and observed targets per campaign.
 

@@ -2,17 +2,20 @@
 
 Each ``<name>.sql`` beside this module states one job's result over the
 input tables registered as views under their own names, with the run day
-2026-07-01 written in.  The tests compare each job with its statement.
+2026-07-01 written in.  ``{name}`` in a statement stands for the statement of
+that name.  The tests compare each job with its statement.
 """
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 
 def oracle_queries() -> dict[str, str]:
-    out = {}
-    for entry in resources.files(__package__).iterdir():
-        if entry.name.endswith(".sql"):
-            out[entry.name[:-4]] = entry.read_text()
-    return dict(sorted(out.items()))
+    texts = {f.name[:-4]: f.read_text() for f in resources.files(__package__).iterdir() if f.name.endswith(".sql")}
+
+    def whole(text: str) -> str:
+        return re.sub(r"\{([a-z]\w*)\}", lambda name: whole(texts[name[1]]), text)
+
+    return {name: whole(texts[name]) for name in sorted(texts)}

@@ -21,7 +21,7 @@ from adpacer.plans.fx_refresh import refresh_newest
 from adpacer.plans.pipeline import DailyTables
 from adpacer.plans.readiness import source_readiness
 from adpacer.plans.report import recommendation_report
-from adpacer.plans.restate import read_partitioned, restate
+from adpacer.plans.restate import restate_new_loads
 from adpacer.sources import sinks
 from adpacer.sources.tables import Tables
 from adpacer.sources.versioned import VersionedTable
@@ -32,7 +32,12 @@ class InputsNotReady(RuntimeError):
 
 
 def run_daily_cycle(spark: SparkSession, root: str, work: str, cfg: Config) -> DataFrame:
-    """Run the daily cycle over the inputs below ``root``; outputs go below ``work``."""
+    """Run the daily cycle over the inputs below ``root`` on the tables kept below ``work``.
+
+    A run continues from the tables that the last one left there.  The rate
+    table and the report are replaced whole, so they stay readable when a run
+    fails; of the facts, only the shard-days loaded since are written.
+    """
     raw = Tables(spark, root)
     store = VersionedTable(spark, f"{work}/fx_rates", schemas.FX_RATES)
     batches = raw.optional("fx_batches")
@@ -43,9 +48,7 @@ def run_daily_cycle(spark: SparkSession, root: str, work: str, cfg: Config) -> D
 
     restated = {}
     for family in ("campaign_stats", "campaign_metrics"):
-        path = f"{work}/{family}"
-        restate(spark, raw[family], path, max_broadcast_rows=cfg.broadcast_row_limit)
-        restated[family] = read_partitioned(spark, path, schemas.TABLES[family])
+        restated[family] = restate_new_loads(spark, raw[family], f"{work}/{family}", cfg.broadcast_row_limit)
 
     ready = source_readiness(spark, {"recommendations": raw.optional("recommendations"), "fx_rates": rates})
     if not ready.where(F.col("source") == "all").first()["ready"]:
@@ -53,4 +56,4 @@ def run_daily_cycle(spark: SparkSession, root: str, work: str, cfg: Config) -> D
 
     inputs = Tables(spark, root, overrides={"fx_rates": rates, **restated})
     report = recommendation_report(DailyTables(inputs, cfg))
-    return sinks.write_and_read(report, f"{work}/report")
+    return sinks.replace_table(report, f"{work}/report")

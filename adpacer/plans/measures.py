@@ -112,10 +112,10 @@ def shared_budget_usage(pacing: DataFrame) -> DataFrame:
                     ratio("total_yesterday_cost", "daily_budget").alias("used_fraction"))
 
 
-def weekly_uplift(impact: DataFrame) -> DataFrame:
-    """Extra weekly cost, conversions and value: potential minus base."""
+def weekly_uplift(impact: DataFrame, *kept: str) -> DataFrame:
+    """Extra weekly cost, conversions and value: potential minus base; ``kept`` columns stay."""
     return impact.select(
-        "recommendation_id",
+        "recommendation_id", *kept,
         (F.col("potential_cost") - F.col("base_cost")).alias("weekly_cost_increase"),
         (F.col("potential_conversions") - F.col("base_conversions")).alias("new_weekly_conversions"),
         (F.col("potential_value") - F.col("base_value")).alias("weekly_value_increase"),

@@ -5,10 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-
-def write_report(df: DataFrame, path: str) -> None:
-    """Replace the reporting table at ``path`` with ``df``."""
-    df.write.mode("overwrite").parquet(path)
+from adpacer.sources.versioned import VersionedTable
 
 
 def read_back(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -16,8 +13,11 @@ def read_back(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
-def write_and_read(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as the table at ``path`` and return the table read back."""
-    schema = df.schema
-    write_report(df, path)
-    return read_back(df.sparkSession, path, schema)
+def replace_table(df: DataFrame, location: str) -> DataFrame:
+    """Replace the table at ``location`` with ``df`` as a whole and return it read back.
+
+    The earlier state stays readable until the new one is complete, and also
+    when writing fails.
+    """
+    table = VersionedTable(df.sparkSession, location, df.schema)
+    return table.read(table.write(df))

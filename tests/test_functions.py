@@ -118,3 +118,18 @@ def test_json_text_holds_exactly_one_value(spark):
     lone = '{"assetAutomationType": "FINAL_URL_EXPANSION_TEXT_ASSET_AUTOMATION", "assetAutomationStatus": "OPTED_OUT"}'
     flags = spark.createDataFrame([(lone,), (f"[{lone}]",)], "t string").select(automation.url_expansion_exact("t")).collect()
     assert [r[0] for r in flags] == [True, False]
+
+
+def test_json_text_is_read_whole_or_not_at_all(spark):
+    """Made-up bodies: white space around an array is fine, anything else beside it is not."""
+    from adpacer.functions.payloads import json_elements, target_multiplier
+
+    arrays = {'\n\t[{"a": 1}, 2]\r\n ': 2, '[]': 0, '[1] junk': None, '[1]]': None, '[1], [2]': None, '{"a": 1}': None, '"[1]"': None,
+              '[1': None, '': None, None: None, '["]", ",\\"end\\"]"]': 2}
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(arrays)], "i int, t string")
+    got = {r.i: r.n for r in rows.select("i", F.when(json_elements("t").isNotNull(), F.size(json_elements("t"))).alias("n")).collect()}
+    assert got == dict(enumerate(arrays.values()))
+    payloads = {' {"recommendedTargetMultiplier":"1.2"}\n': 1.2, '{"recommendedTargetMultiplier":"1.2"}] junk': None,
+                '{"recommendedTargetMultiplier":1.2} {}': None}
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(payloads)], "i int, t string")
+    assert {r.i: r.m for r in rows.select("i", target_multiplier("t").alias("m")).collect()} == dict(enumerate(payloads.values()))
