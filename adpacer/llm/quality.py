@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from adpacer.llm.corpus import read_table
 from adpacer.llm.textkernels import text_slices, word_hashes, word_spans
@@ -203,28 +204,32 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS)
     return fit(features[order], rows["quality"].to_numpy(dtype=float)[order])
 
 
-def score_documents(docs: DataFrame, model: AdditiveModel) -> DataFrame:
-    """``docs`` (text, ...) with a last column ``quality_score`` from 0 to 1.
+def score_documents(docs: DataFrame, model: AdditiveModel, column: str = "quality_score") -> DataFrame:
+    """``docs`` (text, ...) with a last column ``column``: a score from 0 to 1.
 
     Null and empty texts get the model's score for a text without words.
     An existing column of that name is replaced.
     """
-    kept = [c for c in docs.columns if c.lower() != "quality_score"]
-    rows = docs.select(F.col("text").alias("body"), F.struct(*kept).alias("row"))
+    kept = [c for c in docs.columns if c.lower() != column]
+    rows = docs.select(F.struct(*kept).alias("row"))
+    text = [c.lower() for c in kept].index("text")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = model.score(text_features(batch.column(0)))
-            yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(scores)], names=["row", "quality_score"])
+            scores = model.score(text_features(batch.column(0).field(text)))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores)], names=["row", column])
 
-    schema = rows.select("row").schema.add("quality_score", "double")
-    return rows.mapInArrow(score, schema).select(*[F.col("row")[c].alias(c) for c in kept], "quality_score")
+    schema = StructType([*rows.schema.fields, StructField(column, DoubleType())])
+    return rows.mapInArrow(score, schema).select(*[F.col("row")[c].alias(c) for c in kept], column)
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame, reject_below: float = REJECT_BELOW) -> DataFrame:
     """``docs`` without those scored below ``reject_below`` by a model of ``labels``."""
-    scored = score_documents(docs, train(docs, labels))
-    return scored.where(F.col("quality_score") >= reject_below).select(*docs.columns)
+    column = "quality_score"
+    while column in [c.lower() for c in docs.columns]:
+        column += "_"
+    scored = score_documents(docs, train(docs, labels), column)
+    return scored.where(F.col(column) >= reject_below).select(*docs.columns)
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
