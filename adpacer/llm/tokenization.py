@@ -17,7 +17,7 @@ from itertools import repeat
 import numpy as np
 
 #: Bytes that remembered words take per Python worker, about; beyond that the cache starts afresh.
-CACHED_BYTES = 48 << 20
+CACHED_BYTES = 80 << 20
 #: Longer pieces rarely come again and aren't remembered.
 LONGEST_CACHED = 64
 #: What Python keeps for each remembered word besides its bytes and ids.
