@@ -6,7 +6,8 @@ day of the newest exchange-rate fetch in ``fx_batches``, because the rate
 fetch is the first step of each daily run; otherwise today in UTC.
 ``spark.adpacer.targetCurrency`` sets the reporting currency, and
 ``spark.adpacer.customStart`` and ``spark.adpacer.customEnd`` the custom
-range, in days back from the run day.
+range, in days back from the run day.  ``spark.adpacer.reportingCurrencies``
+lists the currencies that ``reporting_currency_totals`` offers.
 Jobs that write tables (the reporting table, restated facts, the rate
 table) write below the session's shared work folder and return the table
 read back.  With ``spark.adpacer.tablesDir`` set, they keep these tables there
@@ -29,14 +30,18 @@ from adpacer.operators import metrics as met
 from adpacer.operators import recommendations as rec
 from adpacer.operators import strategies as strat
 from adpacer.plans import allocation as alloc
+from adpacer.plans import budget_changes as chg
+from adpacer.plans import currencies as cur
 from adpacer.plans import fx_refresh as fxr
 from adpacer.plans import history as hist
 from adpacer.plans import measures as ms
 from adpacer.plans import readiness
 from adpacer.plans import reports as rp
+from adpacer.plans.budget_options import budget_options as offered_levels
 from adpacer.plans.catch_up import catch_up
 from adpacer.plans.pipeline import DailyTables
 from adpacer.plans.report import recommendation_report as build_report
+from adpacer.plans.reporting_delay import reporting_delay as delay_by_account
 from adpacer.plans.restate import read_partitioned, restate
 from adpacer.sources import sinks
 from adpacer.sources.tables import Tables, scan_optional_family
@@ -45,6 +50,7 @@ from adpacer.sources.workspace import run_dir, tables_dir
 
 AS_OF_CONF = "spark.adpacer.asOf"
 CURRENCY_CONF = "spark.adpacer.targetCurrency"
+CURRENCIES_CONF = "spark.adpacer.reportingCurrencies"
 CUSTOM_START_CONF, CUSTOM_END_CONF = "spark.adpacer.customStart", "spark.adpacer.customEnd"
 
 
@@ -62,9 +68,9 @@ def run_day(spark: SparkSession, root: str) -> dt.date:
     return dt.datetime.now(dt.timezone.utc).date()
 
 
-def run_config(spark: SparkSession, root: str) -> Config:
-    """The run's parameters: the run day and what the session sets (see the module docstring)."""
-    cfg = Config(as_of=run_day(spark, root))
+def run_config(spark: SparkSession, root: str, **defaults) -> Config:
+    """The run's parameters: the run day and what the session sets, else ``defaults`` (see the module docstring)."""
+    cfg = Config(as_of=run_day(spark, root), **defaults)
     start = int(spark.conf.get(CUSTOM_START_CONF, str(cfg.custom_start)))
     end = int(spark.conf.get(CUSTOM_END_CONF, str(cfg.custom_end)))
     if start <= end:
@@ -477,3 +483,51 @@ def budget_reallocation_plan(spark: SparkSession, root: str) -> DataFrame:
     t = daily(spark, root)
     limited = rp.budget_limited_campaigns(t.report_base, t.auction_metrics)
     return alloc.reallocation_plan(limited, t.latest_campaigns, _headroom(t), t.cfg)
+
+
+def _changes(t: DailyTables) -> tuple[DataFrame, DataFrame]:
+    changes = chg.budget_changes(t.tables["budgets"], t.cfg)
+    return changes, chg.campaign_effects(changes, t.latest_campaigns, t.tables["campaign_stats"], t.cfg)
+
+
+def budget_change_effects(spark: SparkSession, root: str) -> DataFrame:
+    """Daily spend and conversions in the week before and after each change of a budget."""
+    t = daily(spark, root)
+    return chg.budget_change_effects(*_changes(t), t.cfg)
+
+
+def recommendation_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast against actual weekly cost and conversions after each recommended raise of a budget."""
+    t = daily(spark, root)
+    return chg.recommendation_outcomes(*_changes(t), t.latest_campaigns, t.tables["recommendations"],
+                                       t.tables["campaigns"], t.cfg)
+
+
+def budget_options(spark: SparkSession, root: str) -> DataFrame:
+    """What each budget level that a current recommendation offers would cost and bring per week."""
+    return offered_levels(daily(spark, root).current_recommendations)
+
+
+def reporting_delay(spark: SparkSession, root: str) -> DataFrame:
+    """Share of an account's daily results that is known 1 to 29 days later."""
+    t = daily(spark, root)
+    return delay_by_account(t.tables["campaign_stats"], t.cfg)
+
+
+def spend_at_daily_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Each account's daily spend in the reporting currency at that day's exchange rate."""
+    t = daily(spark, root)
+    rates = cur.full_rate_history(t.tables.optional("fx_rates"), t.tables["fx_batches"],
+                                  f"{run_dir(spark, 'spend_at_daily_rates')}/fx_rates", t.cfg)
+    return cur.spend_at_daily_rates(t.tables["campaign_stats"], t.latest_accounts, rates, t.cfg)
+
+
+def reporting_currency_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Account spend and conversion value over the custom range in each reporting currency on offer.
+
+    The custom range is the second month before the run day (61 to 31 days back) unless the session sets one.
+    """
+    t = DailyTables(Tables(spark, root), run_config(spark, root, custom_start=61, custom_end=31))
+    currencies = [c.strip() for c in spark.conf.get(CURRENCIES_CONF, "EUR,USD,GBP").split(",")]
+    return cur.reporting_currency_totals(t.rolling_metrics, t.latest_accounts, t.tables["fx_currency_batches"], currencies,
+                                         run_dir(spark, "reporting_currency_totals"), t.cfg)

@@ -36,9 +36,12 @@ HISTORY_SCHEMA = T.StructType([
 ])
 
 
-def reported_days(recs: DataFrame, campaigns: DataFrame, first: dt.date, last: dt.date, cfg: Config) -> DataFrame:
+def reported_days(recs: DataFrame, campaigns: DataFrame, first: dt.date, last: dt.date, cfg: Config,
+                  *budgets: str) -> DataFrame:
     """One row per run day from ``first`` to ``last`` and recommendation in that day's report.
 
+    ``budgets`` adds columns of ``recommended_budgets`` (``current_budget``, ``new_budget``).
+
     A run day sees only what was loaded by then, so later loads never change
     its rows.  ``days_open`` runs from the first load of the recommendation to
     the load that the report shows.
@@ -54,7 +57,7 @@ def reported_days(recs: DataFrame, campaigns: DataFrame, first: dt.date, last: d
     loads = loads.withColumn("until", F.least(F.date_sub(next_load, 1), F.date_add("load_date", cfg.recommendation_max_age),
                                               F.lit(last)))
     uplift = ["weekly_cost_increase", "new_weekly_conversions", "weekly_value_increase"]
-    loads = weekly_uplift(loads.select("*", *rec.impact_columns()), *group, "load_date", "until")
+    loads = weekly_uplift(loads.select("*", *rec.impact_columns(), *rec.budget_columns()), *group, "load_date", "until", *budgets)
     known = (campaigns.where("campaign_id is not null").groupBy("campaign_id").agg(F.min("load_date").alias("known_since"))
              .withColumn("campaign_segment", F.col("campaign_id").cast("string")))
     matched = (loads.join(known, "campaign_segment")
@@ -66,7 +69,7 @@ def reported_days(recs: DataFrame, campaigns: DataFrame, first: dt.date, last: d
             .agg(F.min("load_date").alias("first_seen")))
     return once.join(seen, "recommendation_id").select(
         "run_date", "recommendation_id", "recommendation_type", "campaign_id", F.col("load_date").alias("recommendation_date"),
-        "first_seen", F.datediff("load_date", "first_seen").alias("days_open"), *uplift)
+        "first_seen", F.datediff("load_date", "first_seen").alias("days_open"), *uplift, *budgets)
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame | None:

@@ -99,4 +99,5 @@ TABLES = {
     "recommendations": RECOMMENDATIONS,
     "fx_rates": FX_RATES,
     "fx_batches": FX_BATCHES,
+    "fx_currency_batches": FX_BATCHES,
 }
