@@ -8,9 +8,10 @@ extended to where the texts part, and kept if long and similar enough.
 
 A seed links every document with its first one only, so a passage shared by
 n documents gives n - 1 links, not all pairs.  Parts of a passage may stand in
-other documents before, which then draw its seeds away.  So whole runs of the
-least passage length are joined with their first place too, wherever seeds do
-not rule out that a run is shared: the first document with a run has all of it.
+other documents before, which then draw its seeds away.  So two longer things
+are joined with their first place too: pairs of seeds some way apart, which
+survive small changes, and whole runs of the least passage length, wherever
+seeds do not rule out that a run is shared.
 """
 
 from __future__ import annotations
@@ -26,9 +27,13 @@ from adpacer.llm.corpus import BROADCAST_ROWS, read_table, written
 from adpacer.llm.textkernels import mix64, shingle_hashes, text_slices, word_hashes, word_spans
 from adpacer.operators.joins import bounded_broadcast
 
-SEED_WORDS, SEED_WINDOW = 6, 10
+SEED_WORDS, SEED_WINDOW = 4, 10
+#: Every shingle with a hash below this is a seed, whatever stands around it: one in six.
+SEED_BELOW = np.uint64((1 << 64) // 6)
+#: Words from the first seed of a pair to the second.
+PAIR_APART = (16, 40)
 MIN_WORDS, MIN_IDENTITY = 50, 0.8
-GAP_COST = 0.1
+GAP_COST = 0.05
 #: Words read on either side of a chain to extend it, and the step to which ranges are rounded so that they coincide.
 MARGIN, RANGE_STEP = 32, 64
 MATCHES_PER_TASK = 100_000
@@ -43,7 +48,10 @@ def _words(texts: pa.Array) -> Iterator[np.ndarray]:
 
 
 def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The smallest of every ``SEED_WINDOW`` neighbouring shingles of each text."""
+    """The shingles below ``SEED_BELOW``, and the smallest of every ``SEED_WINDOW`` neighbouring ones, of each text.
+
+    The first survive changes of the words around them; the second leave no long stretch without a seed.
+    """
     for batch in batches:
         for at in range(0, len(batch), 2000):
             part = batch.slice(at, 2000)
@@ -54,7 +62,9 @@ def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 shingles = shingle_hashes(words, np.array([0, len(words)]), SEED_WORDS)[0]
                 width = min(SEED_WINDOW, len(shingles))
                 windows = np.lib.stride_tricks.sliding_window_view(shingles, width)
-                chosen = np.unique(np.argmin(windows, axis=1) + np.arange(len(windows)))
+                taken = shingles < SEED_BELOW
+                taken[np.argmin(windows, axis=1) + np.arange(len(windows))] = True
+                chosen = np.flatnonzero(taken)
                 again, numbered = _numbered(shingles[chosen], chosen)
                 rows.append(np.full(len(chosen) + len(again), row))
                 seeds += [shingles[chosen], numbered]
@@ -89,6 +99,26 @@ def _spread(rows: np.ndarray, runs: np.ndarray, places: np.ndarray, width: int)
     return order[fresh[:-1] | fresh[1:] | (np.diff(part, prepend=-1) != 0)]
 
 
+def _seed_pairs(shared: DataFrame) -> DataFrame:
+    """Matches (doc_id, place, source_id, source_place) of seed pairs, each with the first document that has both.
+
+    The second seed is the smallest of those ``PAIR_APART`` words on, which most copies agree on.  Pairs whose
+    seeds both have that first document anyway are left out.
+    """
+    ahead = Window.partitionBy("doc_id").orderBy("place").rangeBetween(*PAIR_APART)
+    pairs = (shared.withColumn("next", F.min(F.struct("seed", "place", "source_id")).over(ahead)).where("next is not null")
+             .select("doc_id", F.xxhash64("seed", "next.seed").alias("pair"), "place", F.col("next.place").alias("next_place"),
+                     F.when(F.col("source_id") == F.col("next.source_id"), F.col("source_id")).alias("known")))
+    pairs = written(pairs, "seed-pairs")
+    first = (pairs.groupBy("pair").agg(F.min(F.struct("doc_id", "place", "next_place")).alias("at"), F.max("doc_id").alias("high"))
+             .where("at.doc_id < high").select("pair", "at"))
+    joined = pairs.join(first, "pair").where("doc_id > at.doc_id and not (known <=> at.doc_id)")
+    ends = F.array(F.struct("place", F.col("at.place").alias("source_place")),
+                   F.struct(F.col("next_place").alias("place"), F.col("at.next_place").alias("source_place")))
+    return (joined.select("doc_id", F.col("at.doc_id").alias("source_id"), F.explode(ends).alias("end"))
+            .select("doc_id", "end.place", "source_id", "end.source_place"))
+
+
 def _whole_runs(texts: DataFrame, shared: DataFrame, width: int) -> DataFrame:
     """Matches (doc_id, place, source_id, source_place) along runs of ``width`` words, each with its first document.
 
@@ -241,9 +271,10 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, min_identity:
     first = (seeds.groupBy("seed").agg(F.min(F.struct("doc_id", "place")).alias("at"), F.max("doc_id").alias("high"))
              .where("at.doc_id < high").select("seed", "at"))
     shared = written(seeds.join(first, "seed").select(
-        "doc_id", "place", F.col("at.doc_id").alias("source_id"), F.col("at.place").alias("source_place")), "shared-seeds")
+        "seed", "doc_id", "place", F.col("at.doc_id").alias("source_id"), F.col("at.place").alias("source_place")), "shared-seeds")
     runs = written(_whole_runs(texts, shared, max(min_words, SEED_WORDS)), "run-matches")
-    matches = shared.where("doc_id > source_id").union(runs)
+    pairs = written(_seed_pairs(shared), "pair-matches")
+    matches = shared.where("doc_id > source_id").drop("seed").union(pairs).union(runs)
     tasks = 1 + matches.count() // MATCHES_PER_TASK
 
     def chain(rows: pa.Table) -> pa.Table:

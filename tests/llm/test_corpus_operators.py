@@ -217,6 +217,33 @@ def test_passages_whose_parts_stand_in_earlier_documents(spark):
     assert {r.doc_id for r in found} == {3}
 
 
+def test_edited_passages_whose_parts_stand_in_earlier_documents(spark):
+    rng = random.Random(8)
+    texts, wanted = [], set()
+    for k in range(20):
+        passage = _prose(rng, 90)
+        edited = [f"{w}x" if i % 15 == 7 else w for i, w in enumerate(passage)]
+        parts = [passage[i:i + 30] for i in (0, 30, 60)]
+        texts += [(10 * k + i, " ".join(_prose(rng, 40) + part + _prose(rng, 40))) for i, part in enumerate([*parts, passage, edited])]
+        wanted.add((10 * k + 4, 10 * k + 3))
+    found = repeated_passages(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.source_id) for r in found} == wanted
+
+
+@pytest.mark.parametrize("step", [6, 8, 12, 20])
+def test_passages_with_evenly_spread_changes(spark, step):
+    rng = random.Random(step)
+    texts = []
+    for k in range(40):
+        passage = _prose(rng, 120)
+        edited = [f"{w}x" if i % step == 3 else w for i, w in enumerate(passage)]
+        texts += [(2 * k + i, " ".join(_prose(rng, 40) + part + _prose(rng, 40))) for i, part in enumerate([passage, edited])]
+    found = repeated_passages(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    pairs = {(r.doc_id, r.source_id) for r in found}
+    assert pairs <= {(2 * k + 1, 2 * k) for k in range(40)}
+    assert len(pairs) >= 36
+
+
 def test_every_copy_of_a_passage_in_a_document_is_found(spark):
     rng = random.Random(9)
     passage = _prose(rng, 70)
