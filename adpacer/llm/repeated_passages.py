@@ -27,11 +27,13 @@ from adpacer.llm.corpus import BROADCAST_ROWS, read_table, written
 from adpacer.llm.textkernels import mix64, shingle_hashes, text_slices, word_hashes, word_spans
 from adpacer.operators.joins import bounded_broadcast
 
-SEED_WORDS, SEED_WINDOW = 4, 10
+SEED_WORDS, SEED_WINDOW = 4, 16
 #: Every shingle with a hash below this is a seed, whatever stands around it: one in six.
 SEED_BELOW = np.uint64((1 << 64) // 6)
-#: Words from the first seed of a pair to the second.
-PAIR_APART = (16, 40)
+#: Words from the first seed of a pair to the second, and how much that may differ in a copy.
+PAIR_APART, PAIR_SHIFT = (16, 40), 8
+#: Words that a passage may have on either side of its outermost seeds.
+END_WORDS = 14
 MIN_WORDS, MIN_IDENTITY = 50, 0.8
 GAP_COST = 0.05
 #: Words read on either side of a chain to extend it, and the step to which ranges are rounded so that they coincide.
@@ -102,17 +104,18 @@ def _spread(rows: np.ndarray, runs: np.ndarray, places: np.ndarray, width: int)
 def _seed_pairs(shared: DataFrame) -> DataFrame:
     """Matches (doc_id, place, source_id, source_place) of seed pairs, each with the first document that has both.
 
-    The second seed is the smallest of those ``PAIR_APART`` words on, which most copies agree on.  Pairs whose
-    seeds both have that first document anyway are left out.
+    The second seed is the smallest of those ``PAIR_APART`` words on, which most copies agree on.  Pairs that stand
+    the same way in the first document of both seeds are left out: the seeds' own matches say as much.
     """
     ahead = Window.partitionBy("doc_id").orderBy("place").rangeBetween(*PAIR_APART)
-    pairs = (shared.withColumn("next", F.min(F.struct("seed", "place", "source_id")).over(ahead)).where("next is not null")
-             .select("doc_id", F.xxhash64("seed", "next.seed").alias("pair"), "place", F.col("next.place").alias("next_place"),
-                     F.when(F.col("source_id") == F.col("next.source_id"), F.col("source_id")).alias("known")))
-    pairs = written(pairs, "seed-pairs")
+    shift = (F.col("next.source_place") - F.col("source_place")) - (F.col("next.place") - F.col("place"))
+    pairs = written(
+        shared.withColumn("next", F.min(F.struct("seed", "place", "source_id", "source_place")).over(ahead))
+        .where("next is not null").where((F.col("source_id") != F.col("next.source_id")) | (F.abs(shift) > PAIR_SHIFT))
+        .select("doc_id", F.xxhash64("seed", "next.seed").alias("pair"), "place", F.col("next.place").alias("next_place")), "seed-pairs")
     first = (pairs.groupBy("pair").agg(F.min(F.struct("doc_id", "place", "next_place")).alias("at"), F.max("doc_id").alias("high"))
              .where("at.doc_id < high").select("pair", "at"))
-    joined = pairs.join(first, "pair").where("doc_id > at.doc_id and not (known <=> at.doc_id)")
+    joined = pairs.join(first, "pair").where("doc_id > at.doc_id")
     ends = F.array(F.struct("place", F.col("at.place").alias("source_place")),
                    F.struct(F.col("next_place").alias("place"), F.col("at.next_place").alias("source_place")))
     return (joined.select("doc_id", F.col("at.doc_id").alias("source_id"), F.explode(ends).alias("end"))
@@ -218,7 +221,7 @@ def _chain_pairs(rows: pa.Table, min_words: int) -> pa.Table:
     for low, high in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True):
         for chain in _chains(a[low:high], b[low:high]):
             x, y = a[low:high][chain], b[low:high][chain]
-            if x[-1] - x[0] + SEED_WORDS + 2 * (SEED_WINDOW + SEED_WORDS) >= min_words:
+            if x[-1] - x[0] + SEED_WORDS + 2 * END_WORDS >= min_words:
                 found.append((doc[low], source[low], x, y))
     return pa.table({"doc_id": pa.array([f[0] for f in found], pa.int64()), "source_id": pa.array([f[1] for f in found], pa.int64()),
                      "places": pa.array([f[2] for f in found], pa.list_(pa.int64())),
