@@ -44,7 +44,7 @@ from adpacer.plans.report import recommendation_report as build_report
 from adpacer.plans.reporting_delay import reporting_delay as delay_by_account
 from adpacer.plans.restate import read_partitioned, restate
 from adpacer.sources import sinks
-from adpacer.sources.tables import Tables, scan_optional_family
+from adpacer.sources.tables import Tables, find_table, scan_optional_family
 from adpacer.sources.versioned import VersionedTable
 from adpacer.sources.workspace import run_dir, tables_dir
 
@@ -406,7 +406,7 @@ def fx_stream_refresh(spark: SparkSession, root: str) -> DataFrame:
     cfg = run_config(spark, root)
     work = run_dir(spark, "fx_stream_refresh")
     store = VersionedTable(spark, f"{work}/fx_rates", schemas.FX_RATES)
-    stream = read_fetch_stream(spark, root, "fx_batches.parquet")
+    stream = read_fetch_stream(spark, find_table(spark, root, "fx_batches"))
     query = start_fx_stream(stream, store, t.optional("fx_rates"), cfg, f"{work}/checkpoint")
     query.awaitTermination()
     return store.read()

@@ -40,6 +40,14 @@ def try_read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
         raise
 
 
+def find_table(spark: SparkSession, root: str, name: str) -> str:
+    """The file or folder that holds a table, for readers that take a path."""
+    for path in table_path(root, name):
+        if try_read(spark, path, schemas.TABLES[name]) is not None:
+            return path
+    raise FileNotFoundError(f"table {name!r} not found below {root}")
+
+
 def scan_family(spark: SparkSession, root: str, name: str, schema: T.StructType | None = None) -> DataFrame:
     """Read every shard of one export family as a single table.
 

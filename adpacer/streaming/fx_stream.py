@@ -11,12 +11,15 @@ from adpacer.plans.fx_refresh import apply_fetches
 from adpacer.sources.versioned import VersionedTable
 
 
-def read_fetch_stream(spark: SparkSession, folder: str, file_glob: str | None = None) -> DataFrame:
-    """Landed fetch files below ``folder`` as a stream of ``fx_batches`` rows."""
-    reader = spark.readStream.schema(schemas.FX_BATCHES).option("maxFilesPerTrigger", 1)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    return reader.parquet(folder)
+def read_fetch_stream(spark: SparkSession, path: str) -> DataFrame:
+    """Landed fetches at ``path``, a file or a folder of files, as a stream of ``fx_batches`` rows.
+
+    All files that wait are taken as one micro-batch, because the fetches of
+    several files are in order only together.
+    """
+    folder, _, name = path.rstrip("/").rpartition("/")
+    # As a pattern, because a stream reads a single file only through one.
+    return spark.readStream.schema(schemas.FX_BATCHES).parquet(f"{folder}/{{{name}}}")
 
 
 def start_fx_stream(fetches: DataFrame, store: VersionedTable, seed: DataFrame | None, cfg: Config,

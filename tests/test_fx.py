@@ -7,7 +7,7 @@ import json
 import os
 
 
-from adpacer import schemas
+from adpacer import jobs, schemas
 from adpacer.config import Config
 from adpacer.operators import fx
 from adpacer.plans.fx_refresh import apply_fetches, fetch_source
@@ -160,6 +160,15 @@ def test_stream_matches_sequential_fold_and_survives_restart(spark, scratch):
     assert state(store.read()) == brute_force(initial, fetches)
 
 
+def test_stream_applies_fetches_of_many_files_in_fetch_order(spark, scratch):
+    """The files of a table folder may have been written in any order."""
+    day = D(2001, 6, 25)
+    fetches = [(100 + i, day + dt.timedelta(days=i), "EUR", [q(day.isoformat(), "GBP", 0.8 + i / 100)]) for i in range(4)]
+    for f in reversed(fetches):
+        batch(spark, [f]).coalesce(1).write.mode("append").parquet(os.path.join(scratch, "fx_batches.parquet"))
+    assert state(jobs.fx_stream_refresh(spark, scratch)) == brute_force([], fetches)
+
+
 def test_lookback(spark):
     empty = spark.createDataFrame([], schemas.FX_RATES)
     one = rates(spark, [(D(2001, 6, 1), "GBP", "EUR", 0.8)])
