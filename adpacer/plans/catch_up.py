@@ -2,9 +2,9 @@
 
 Each run applies what landed on its day: rate fetches to the rate table,
 restated shard-days to the fact table, and a new report.  Every step can be
-repeated: a fetch already applied is skipped, a shard-day is written with the
-same rows, and a run day's report replaces itself.  So a run that failed
-halfway is simply run again.
+repeated: a fetch already applied is skipped, a load day's facts are written
+with the same rows, and a run day's report replaces itself.  So a run that
+failed halfway is simply run again.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from adpacer.operators.fx import utc_day
 from adpacer.operators.restatement import DELIVERY_KEY
 from adpacer.plans.fx_refresh import apply_fetches
 from adpacer.plans.history import read_history, replace_run_day
-from adpacer.plans.restate import read_partitioned, restate
+from adpacer.plans.restate import read_effective, read_partitioned, write_loads
 from adpacer.sources.sinks import replace_table
 from adpacer.sources.tables import Tables
 from adpacer.sources.versioned import VersionedTable
@@ -46,7 +46,7 @@ class DailyRuns:
         self.inputs, self.location, self.cfg = inputs, location, cfg
         self.spark = inputs.spark
         self.rates = VersionedTable(self.spark, f"{location}/fx_rates", schemas.FX_RATES)
-        self.facts = f"{location}/campaign_stats"
+        self.deliveries = f"{location}/campaign_stats_loads"
         self.history = f"{location}/report_history"
 
     def run(self, first: dt.date | None, day: dt.date) -> None:
@@ -58,17 +58,22 @@ class DailyRuns:
 
         loaded = F.col("load_date")
         stats = self.inputs["campaign_stats"].where((loaded <= F.lit(day)) & landed(loaded))
-        restate(self.spark, stats, self.facts, max_broadcast_rows=self.cfg.broadcast_row_limit)
+        write_loads(stats, self.deliveries)
 
         replace_run_day(self.inputs["recommendations"], self.inputs["campaigns"], self.history, day,
                         replace(self.cfg, as_of=day))
         report = read_history(self.spark, self.history).where(F.col("run_date") == F.lit(day))
         replace_table(report, f"{self.location}/report")
 
+    def facts(self) -> DataFrame | None:
+        """The restated statistics: the rows of each shard and day's latest delivery."""
+        return read_effective(self.spark, self.deliveries, schemas.TABLES["campaign_stats"],
+                              self.cfg.broadcast_row_limit)
+
     def state(self, day: dt.date) -> DataFrame:
         """One row that describes the tables after the run of ``day``."""
         rates = self.rates.read().agg(F.count("*"), F.max("date")).first()
-        facts = read_partitioned(self.spark, self.facts, schemas.TABLES["campaign_stats"]).count()
+        facts = self.facts().count()
         restated = (self.inputs["campaign_stats"].where(F.col("load_date") == F.lit(day))
                     .select(*DELIVERY_KEY).distinct().count())
         today, before = F.col("run_date") == F.lit(day), F.col("run_date") == F.lit(day - dt.timedelta(days=1))
@@ -90,7 +95,8 @@ def catch_up(inputs: Tables, location: str, first: dt.date, cfg: Config) -> Data
     """
     runs = DailyRuns(inputs, location, cfg)
     log = f"{location}/runs"
-    if runs.rates.head() is None or read_history(inputs.spark, runs.history) is None:
+    stored = read_partitioned(inputs.spark, runs.deliveries, schemas.TABLES["campaign_stats"])
+    if runs.rates.head() is None or stored is None or read_history(inputs.spark, runs.history) is None:
         runs.run(None, first - dt.timedelta(days=1))
     logged = read_partitioned(inputs.spark, log, LOG_SCHEMA)
     newest = None if logged is None else logged.agg(F.max("run_date")).first()[0]

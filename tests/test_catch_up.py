@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -59,6 +60,21 @@ def test_runs_leave_the_tables_of_their_day(spark, log):
     assert_same_rows(log[list(want.columns)], want, "runs")
 
 
+def test_files_of_the_facts_do_not_grow_with_the_shards(spark, scratch):
+    load = dt.date(2026, 6, 30)
+    stats = spark.range(200).select(
+        F.lit(1).cast("long").alias("customer_id"), F.col("id").alias("campaign_id"),
+        F.date_sub(F.lit(load), (F.col("id") % 2 + 1).cast("int")).alias("segments_date"), F.lit("PC").alias("segments_device"),
+        F.lit("SEARCH").alias("segments_ad_network_type"), F.col("id").alias("metrics_cost_micros"),
+        F.lit(1.0).alias("metrics_conversions"), F.lit(2.0).alias("metrics_conversions_value"),
+        F.col("id").alias("metrics_impressions"), F.col("id").cast("string").alias("source_suffix"), F.lit(load).alias("load_date"))
+    inputs = Tables(spark, data_root("sf0.001"), {"campaign_stats": stats})
+    log = catch_up(inputs, scratch, load, replace(CFG, as_of=load)).first()
+    assert (log.fact_rows, log.restated_days) == (200, 200)
+    files = [f for at, _, names in os.walk(scratch) if "campaign_stats" in at for f in names if f.endswith(".parquet")]
+    assert len(files) < 20
+
+
 def test_runs_end_with_the_streamed_rates(spark, location, log):
     want = spark_frame(jobs.fx_stream_refresh(spark, data_root("sf0.001")))
     assert_same_rows(spark_frame(DailyRuns(Tables(spark, data_root("sf0.001")), location, CFG).rates.read()), want, "rates")
