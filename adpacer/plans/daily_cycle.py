@@ -1,7 +1,8 @@
 """The daily run, in dependency order.
 
 1. Apply the newest rate fetch to the rate table.
-2. Restate the two fact families into their effective tables.
+2. Land the new loads of the two fact families; of each shard and day, the
+   latest delivery counts.
 3. Check that recommendations and rates are ready.
 4. Build the recommendation report from the refreshed and restated inputs
    and write it as the reporting table.
@@ -36,7 +37,7 @@ def run_daily_cycle(spark: SparkSession, root: str, work: str, cfg: Config) -> D
 
     A run continues from the tables that the last one left there.  The rate
     table and the report are replaced whole, so they stay readable when a run
-    fails; of the facts, only the shard-days loaded since are written.
+    fails; of the facts, only the days loaded since are written.
     """
     raw = Tables(spark, root)
     store = VersionedTable(spark, f"{work}/fx_rates", schemas.FX_RATES)

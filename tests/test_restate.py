@@ -8,7 +8,7 @@ import os
 
 from adpacer import schemas
 from adpacer.operators.restatement import counted_facts
-from adpacer.plans.restate import append_deliveries, read_effective, read_partitioned, restate
+from adpacer.plans.restate import append_deliveries, read_effective, read_partitioned, restate, restate_new_loads
 
 D = dt.date
 
@@ -73,6 +73,19 @@ def test_deliveries_in_any_order_split_and_replayed_end_like_the_batch(spark, sc
     assert content(read_effective(spark, path, schemas.CAMPAIGN_STATS)) == expected
 
 
+def test_new_loads_continue_the_table_in_few_files(spark, scratch):
+    path = os.path.join(scratch, "stats")
+    restate(spark, stats(spark, [("old", 1, 2, 1, "PC", 3)]), path)
+    rows = [(f"S{n}", 1 + n % 3, 11, 1, "PC", n) for n in range(150)]
+    restate_new_loads(spark, stats(spark, rows), path)
+    assert sum(name.endswith(".parquet") for _, _, names in os.walk(path) for name in names) < 20
+    later = [("S0", 1, 12, 2, "PC", 8), ("S1", 9, 12, 1, "PC", 9)]
+    for _ in range(2):
+        got = restate_new_loads(spark, stats(spark, rows + later), path)
+        assert content(got) == content(stats(spark, [("old", 1, 2, 1, "PC", 3), *rows[1:], *later]))
+    assert len(content(read_partitioned(spark, path, schemas.CAMPAIGN_STATS))) == 1
+
+
 def test_an_older_export_never_replaces_a_newer_one(spark, scratch):
     path = os.path.join(scratch, "stats")
     restate(spark, stats(spark, [("A'x", 1, 20, 1, "PC", 5)]), path)
