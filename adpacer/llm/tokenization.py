@@ -12,11 +12,11 @@ import re
 from bisect import bisect_right
 from collections.abc import Callable
 from functools import lru_cache
-from itertools import repeat
+from itertools import islice, repeat
 
 import numpy as np
 
-#: Bytes that remembered words take per Python worker, about; beyond that the cache starts afresh.
+#: Bytes that remembered words take per Python worker, about; beyond that only the first ones seen are kept.
 CACHED_BYTES = 80 << 20
 #: Longer pieces rarely come again and aren't remembered.
 LONGEST_CACHED = 64
@@ -49,10 +49,20 @@ class WordEncoder:
         self.starts, self.lengths = np.zeros(1024, np.int64), np.zeros(1024, np.int64)
         self.flat, self.used, self.held = np.zeros(4096, np.uint32), 0, 0
 
+    def _shrink(self) -> None:
+        """Keep the first third of the words: the frequent ones come early, most later ones never again."""
+        first = dict(islice(self.place.items(), len(self.place) // 3))
+        used = int(self.starts[len(first)])
+        starts, lengths, flat = self.starts[:len(first)], self.lengths[:len(first)], self.flat[:used]
+        self._clear()
+        self.place, self.used = first, used
+        self.starts, self.lengths, self.flat = starts.copy(), lengths.copy(), flat.copy()
+        self.held = _ENTRY_BYTES * len(first) + sum(map(len, first))
+
     def lookup(self, pieces: list[bytes]) -> np.ndarray:
         """The place of each piece in ``starts`` and ``lengths``; valid until the next call."""
         if self.held + self.flat.nbytes > CACHED_BYTES:
-            self._clear()
+            self._shrink()
         at = np.fromiter(map(self.place.get, pieces, repeat(-1)), np.int64, len(pieces))
         missing = np.flatnonzero(at < 0)
         if len(missing):
@@ -92,7 +102,8 @@ def encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
-_LETTER_MARK = re.compile(rb"([A-Za-z])([.,;:])")
+#: A letter before a mark; marks that close special tokens, as in "<|end|>", are left out.
+_LETTER_MARK = re.compile(rb"([A-Za-z])([!-/:;?@])")
 
 
 def words(text: bytes) -> list[bytes]:

@@ -166,3 +166,24 @@ def test_remembered_words_stay_within_their_bound():
     assert len(encode.ids(words(text + b" end"))) > 400_000
     assert len(encode.ids([b"end", b"end"])) == 2 * len(encode.ids([b"end"]))
     assert encode.held + encode.flat.nbytes < CACHED_BYTES and set(encode.place) == {b"end"}
+
+
+def test_words_before_any_mark_are_remembered_once():
+    marks = [m.encode() for m in "!\"#$%&'()*+,-./:;?@"]
+    assert {words(b"Word" + m * 3)[0] for m in marks} == {b"word"}
+    encode = WordEncoder(tokenizer_path("word_bpe_49k.json"))
+    for m in marks:
+        text = b"Word" + m * 3 + b"s " + m + b"it" + m + b"s" + m + b"\xcc\xb8 x<|endoftext|>" + m
+        assert encode.ids(words(text)).tolist() == encode.tokenizer.encode(text.decode(), add_special_tokens=False).ids
+
+
+def test_the_first_words_stay_when_the_bound_is_reached(monkeypatch):
+    monkeypatch.setattr("adpacer.llm.tokenization.CACHED_BYTES", 100_000)
+    encode = WordEncoder(tokenizer_path("word_bpe_49k.json"))
+    first = [b"the", b"packing", b"of"]
+    want = encode.ids(first).tolist()
+    for n in range(60):
+        made_up = [f"w{n}x{k}".encode() for k in range(50)]
+        assert encode.ids(made_up).tolist() == encode.tokenizer.encode(b" ".join(made_up).decode(), add_special_tokens=False).ids
+        assert set(first) <= set(encode.place) and encode.ids(first).tolist() == want
+    assert len(encode.place) < 1000
