@@ -73,6 +73,17 @@ def test_deliveries_in_any_order_split_and_replayed_end_like_the_batch(spark, sc
     assert content(read_effective(spark, path, schemas.CAMPAIGN_STATS)) == expected
 
 
+def test_a_micro_batch_has_one_folder_with_a_file_per_shard_and_day(spark, scratch):
+    path = os.path.join(scratch, "stream")
+    rows = [(f"S{n}", day, 11, 1, "PC", n) for n in range(5) for day in (1, 2, 3)]
+    for number in (0, 1, 1):
+        append_deliveries(stats(spark, rows), path, number)
+    assert sorted(n for n in os.listdir(path) if "=" in n) == ["micro_batch=0", "micro_batch=1"]
+    files = [os.path.relpath(at, path) for at, _, names in os.walk(path) for name in names if name.endswith(".parquet")]
+    assert sorted(files) == sorted(f"micro_batch={b}/source_suffix=S{n}/segments_date=2001-06-0{day}"
+                                   for b in (0, 1) for n in range(5) for day in (1, 2, 3))
+
+
 def test_new_loads_continue_the_table_in_few_files(spark, scratch):
     path = os.path.join(scratch, "stats")
     restate(spark, stats(spark, [("old", 1, 2, 1, "PC", 3)]), path)
