@@ -57,8 +57,9 @@ def pieces_of(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS,
             for at in range(0, len(batch), 2000):
                 part = batch.slice(at, 2000)
                 rows = []
-                for row, text in enumerate(part.column(1).cast(pa.binary())):
-                    ids = np.append(encode.ids(words(text.as_py() or b"")), end_id).astype("<u4")
+                texts = (text.as_py() or b"" for text in part.column(1).cast(pa.binary()))
+                for row, text_ids in enumerate(encode.ids_of_texts(texts, words)):
+                    ids = np.append(text_ids, end_id).astype("<u4")
                     start = 0
                     while start < len(ids):
                         left = len(ids) - start

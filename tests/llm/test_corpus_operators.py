@@ -24,7 +24,7 @@ from adpacer.llm.personal_data import exact_spans, find_spans
 from adpacer.llm.quality import keep_good_documents, score_documents, train
 from adpacer.llm.repeated_passages import repeated_passages
 from adpacer.llm.token_counts import token_counts
-from adpacer.llm.tokenization import encoder, spaced_words, tokenizer_path, words
+from adpacer.llm.tokenization import WordEncoder, encoder, spaced_words, tokenizer_path, words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, key string, row long, page int"
@@ -110,6 +110,20 @@ def test_token_counts_of_whole_and_chunked_texts(docs, empty):
     assert token_counts(empty, path).count() == 0
 
 
+def test_new_words_of_many_texts_are_encoded_together(monkeypatch):
+    """Made-up texts; one letter in them becomes two words, and one text is longer than a group."""
+    encode, calls = WordEncoder(tokenizer_path("word_bpe_49k.json")), []
+    encode_texts = encode._ids
+    monkeypatch.setattr(encode, "_ids", lambda texts: calls.append(len(texts)) or encode_texts(texts))
+    letters = "abcdefghij"
+    plain = [" ".join(a + b + c for c in letters) for a in letters for b in letters]
+    for texts in (plain, ["", "\u0130stanbul now", "don't, 12 \u0958x", "", "long " * 60_000 + "end", "last"]):
+        got = list(encode.ids_of_texts([text.encode() for text in texts], words))
+        assert [ids.tolist() for ids in got] == [encode.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+        if texts is plain:
+            assert sum(calls) == 1
+
+
 @pytest.mark.parametrize(("name", "split"), [("word_bpe_49k.json", words), ("byte_bpe_50k.json", spaced_words)])
 def test_remembered_words_encode_as_the_whole_text(name, split):
     """Made-up texts of characters that fold, compose, separate words or form special tokens."""
