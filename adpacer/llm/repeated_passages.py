@@ -101,6 +101,16 @@ def _spread(rows: np.ndarray, runs: np.ndarray, places: np.ndarray, width: int)
     return order[fresh[:-1] | fresh[1:] | (np.diff(part, prepend=-1) != 0)]
 
 
+def _shared(rows: DataFrame, key: str, *places: str) -> DataFrame:
+    """The rows whose ``key`` occurs in two documents at least, with the first of them and its ``places`` as ``at``.
+
+    ``rows`` are sent to their key's task once and needn't be kept: there each key's first row is found and added.
+    """
+    same = Window.partitionBy(key)
+    return (rows.select("*", F.min(F.struct("doc_id", *places)).over(same).alias("at"), F.max("doc_id").over(same).alias("high"))
+            .where("at.doc_id < high").drop("high"))
+
+
 def _seed_pairs(shared: DataFrame) -> DataFrame:
     """Matches (doc_id, place, source_id, source_place) of seed pairs, each with the first document that has both.
 
@@ -109,13 +119,11 @@ def _seed_pairs(shared: DataFrame) -> DataFrame:
     """
     ahead = Window.partitionBy("doc_id").orderBy("place").rangeBetween(*PAIR_APART)
     shift = (F.col("next.source_place") - F.col("source_place")) - (F.col("next.place") - F.col("place"))
-    pairs = written(
+    pairs = (
         shared.withColumn("next", F.min(F.struct("seed", "place", "source_id", "source_place")).over(ahead))
         .where("next is not null").where((F.col("source_id") != F.col("next.source_id")) | (F.abs(shift) > PAIR_SHIFT))
-        .select("doc_id", F.xxhash64("seed", "next.seed").alias("pair"), "place", F.col("next.place").alias("next_place")), "seed-pairs")
-    first = (pairs.groupBy("pair").agg(F.min(F.struct("doc_id", "place", "next_place")).alias("at"), F.max("doc_id").alias("high"))
-             .where("at.doc_id < high").select("pair", "at"))
-    joined = pairs.join(first, "pair").where("doc_id > at.doc_id")
+        .select("doc_id", F.xxhash64("seed", "next.seed").alias("pair"), "place", F.col("next.place").alias("next_place")))
+    joined = _shared(pairs, "pair", "place", "next_place").where("doc_id > at.doc_id")
     ends = F.array(F.struct("place", F.col("at.place").alias("source_place")),
                    F.struct(F.col("next_place").alias("place"), F.col("at.next_place").alias("source_place")))
     return (joined.select("doc_id", F.col("at.doc_id").alias("source_id"), F.explode(ends).alias("end"))
@@ -158,12 +166,10 @@ def _whole_runs(texts: DataFrame, shared: DataFrame, width: int) -> DataFrame:
                 [batch.column(0).take(pa.array(row[kept])), pa.array(runs[kept].view(np.int64)), pa.array(place[kept].astype(np.int32))],
                 names=["doc_id", "run", "place"])
 
-    runs = written(texts.join(bounded_broadcast(stretches, BROADCAST_ROWS), "doc_id").select("doc_id", "text", "ranges")
-                   .mapInArrow(hashed, "doc_id long, run long, place int"), "whole-runs")
-    first = (runs.groupBy("run").agg(F.min(F.struct("doc_id", "place")).alias("at"), F.max("doc_id").alias("high"))
-             .where("at.doc_id < high").select("run", "at"))
+    runs = (texts.join(bounded_broadcast(stretches, BROADCAST_ROWS), "doc_id").select("doc_id", "text", "ranges")
+            .mapInArrow(hashed, "doc_id long, run long, place int"))
     # Neighbouring runs of one offset overlap, so the words from the first to the last of them are all equal.
-    joined = (runs.join(first, "run").where("doc_id > at.doc_id")
+    joined = (_shared(runs, "run", "place").where("doc_id > at.doc_id")
               .groupBy("doc_id", F.col("at.doc_id").alias("source_id"), (F.col("at.place") - F.col("place")).alias("offset"),
                        F.floor(F.col("place") / width).alias("part"))
               .agg(F.min("place").alias("low"), (F.max("place") + width - SEED_WORDS).alias("high")))
@@ -270,10 +276,8 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, min_identity:
     are left out; repeated rows with one doc_id count as one document.
     """
     texts = docs.where("doc_id is not null").select("doc_id", "text")
-    seeds = written(texts.mapInArrow(_seeds, "doc_id long, seed long, place int"), "seeds")
-    first = (seeds.groupBy("seed").agg(F.min(F.struct("doc_id", "place")).alias("at"), F.max("doc_id").alias("high"))
-             .where("at.doc_id < high").select("seed", "at"))
-    shared = written(seeds.join(first, "seed").select(
+    seeds = texts.mapInArrow(_seeds, "doc_id long, seed long, place int")
+    shared = written(_shared(seeds, "seed", "place").select(
         "seed", "doc_id", "place", F.col("at.doc_id").alias("source_id"), F.col("at.place").alias("source_place")), "shared-seeds")
     runs = written(_whole_runs(texts, shared, max(min_words, SEED_WORDS)), "run-matches")
     pairs = written(_seed_pairs(shared), "pair-matches")

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from adpacer.llm import mixing
+from adpacer.llm import repeated_passages as repeated_passages_module
 from adpacer.llm.components import connected_components
+from adpacer.llm.corpus import written
 from adpacer.llm.exact_duplicates import drop_exact_duplicates, duplicate_groups
 from adpacer.llm.fingerprints import anchors, likeness
 from adpacer.llm.languages import identify, train_text_model
@@ -221,6 +223,20 @@ def _covered(found, doc_id: int, source_id: int | None = None) -> set[int]:
     return {i for r in found if r.doc_id == doc_id and source_id in (None, r.source_id) for i in range(r.start_word, r.end_word)}
 
 
+def test_only_shared_words_are_kept_on_disk(spark, monkeypatch):
+    """Made-up documents without a common word."""
+    kept = {}
+
+    def counted(rows, name):
+        kept[name] = rows.count()
+        return written(rows, name)
+
+    monkeypatch.setattr(repeated_passages_module, "written", counted)
+    rows = [(i, " ".join(f"w{i}x{k}" for k in range(80))) for i in range(4)]
+    assert repeated_passages_module.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).count() == 0
+    assert kept and set(kept.values()) == {0}
+
+
 def test_passages_whose_parts_stand_in_earlier_documents(spark):
     rng = random.Random(8)
     passage = _prose(rng, 60)
